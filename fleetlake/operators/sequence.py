@@ -110,3 +110,46 @@ def with_trailing_mean(
         .where("_seq_own")
         .drop("_seq_key", "_seq_bucket", "_seq_epoch", "_seq_own")
     )
+
+
+def with_last_marked(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    mark: str,
+    value_col: str,
+    out: str,
+    bucket_s: int = DEFAULT_BUCKET_S,
+) -> DataFrame:
+    """Attach ``value_col`` of the latest row at or before each row whose ``mark`` is true.
+
+    ``value_col`` must not decrease along ``order`` (a start time, for instance),
+    so the latest marked value is the running maximum.  Rows before the key's
+    first marked row get null.
+    """
+    time_col = order[0]
+    d = _keyed(df, keys, time_col, bucket_s)
+    running = (
+        Window.partitionBy("_seq_key", "_seq_bucket")
+        .orderBy(*[F.col(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    marked = F.when(F.col(mark), F.col(value_col))
+    d = d.withColumn(out, F.max(marked).over(running))
+    per_bucket = d.groupBy("_seq_key", "_seq_bucket").agg(F.max(marked).alias("_seq_mark"))
+    earlier = per_bucket.select(
+        "_seq_key",
+        "_seq_bucket",
+        F.max("_seq_mark")
+        .over(
+            Window.partitionBy("_seq_key")
+            .orderBy("_seq_bucket")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        .alias("_seq_earlier"),
+    )
+    return (
+        d.join(earlier, ["_seq_key", "_seq_bucket"], "left")
+        .withColumn(out, F.coalesce(F.col(out), F.col("_seq_earlier")))
+        .drop("_seq_key", "_seq_bucket", "_seq_earlier")
+    )

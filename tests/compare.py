@@ -26,7 +26,7 @@ def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _normalise(df: pd.DataFrame, decimals: int) -> pd.DataFrame:
+def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
@@ -36,7 +36,12 @@ def _normalise(df: pd.DataFrame, decimals: int) -> pd.DataFrame:
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
             out[c] = s.astype("object")
         elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(decimals).astype("object").where(s.notna(), None)
+            present = s.dropna()
+            if len(present) and (present == present.round()).all() and present.abs().max() < 2**53:
+                # Nullable integers arrive as floats; compare them as integers.
+                out[c] = pd.Series([None if pd.isna(x) else int(x) for x in s], dtype=object)
+            else:
+                out[c] = s.astype("object").where(s.notna(), None)
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
             out[c] = s.astype("object").where(s.notna(), None)
         else:
@@ -60,16 +65,28 @@ def _plain(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(None if (isinstance(x, float) and np.isnan(x)) else x for x in r) for r in df.itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, repr(type(x)), x if x is not None else 0) for x in r))
+def _sort_key(row: tuple, decimals: int) -> tuple:
+    key = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, decimals)
+        key.append((x is None, type(x).__name__ if not isinstance(x, (int, float)) else "num", x if x is not None else 0))
+    return tuple(key)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, decimals: int = 6) -> None:
-    """Multiset equality after rounding floats and normalising timestamps to UTC micros."""
+def _same(x, y) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return bool(np.isclose(float(x), float(y), rtol=1e-9, atol=1e-6))
+    return x == y
+
+
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, decimals: int = 4) -> None:
+    """Multiset equality: floats within 1e-6, timestamps as UTC micros, nulls equal."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a = _rows(_normalise(actual, decimals))
-    e = _rows(_normalise(expected, decimals))
+    a = sorted(_normalise(actual).itertuples(index=False, name=None), key=lambda r: _sort_key(r, decimals))
+    e = sorted(_normalise(expected).itertuples(index=False, name=None), key=lambda r: _sort_key(r, decimals))
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    diffs = [(x, y) for x, y in zip(a, e) if x != y]
+    diffs = [(x, y) for x, y in zip(a, e) if not all(_same(p, q) for p, q in zip(x, y))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
