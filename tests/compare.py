@@ -33,17 +33,17 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-            out[c] = s.astype("object")
+            micros = s.astype("datetime64[us]").astype("int64")
+            out[c] = pd.Series([None if pd.isna(t) else int(m) for t, m in zip(s, micros)], dtype=object)
         elif pd.api.types.is_float_dtype(s):
             present = s.dropna()
             if len(present) and (present == present.round()).all() and present.abs().max() < 2**53:
                 # Nullable integers arrive as floats; compare them as integers.
                 out[c] = pd.Series([None if pd.isna(x) else int(x) for x in s], dtype=object)
             else:
-                out[c] = s.astype("object").where(s.notna(), None)
+                out[c] = pd.Series([None if pd.isna(x) else float(x) for x in s], dtype=object)
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
-            out[c] = s.astype("object").where(s.notna(), None)
+            out[c] = pd.Series([None if pd.isna(x) else x.item() if hasattr(x, "item") else x for x in s], dtype=object)
         else:
             out[c] = s.map(_plain).astype("object")
     return out
