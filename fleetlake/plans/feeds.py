@@ -59,7 +59,7 @@ def normalize_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_fleet_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet positions feed: one row per line snapshot, vehicles nested."""
-    return resp.fleet_positions(_responses(spark, tables_dir))
+    return resp.fleet_positions(_responses(spark, tables_dir)).drop("element_index")
 
 
 def feed_line_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -374,7 +374,8 @@ def responses_as_snapshots(responses: DataFrame, at: datetime) -> DataFrame:
     """Line snapshots flattened from accepted fleet responses, in the feed's field names.
 
     The response id stands in for the message offset, so among copies of a
-    key the latest landed response wins.
+    key the latest landed response wins, and within one response the line
+    listed last.
     """
     lines = resp.fleet_positions(responses)
     return lines.select(
@@ -389,6 +390,7 @@ def responses_as_snapshots(responses: DataFrame, at: datetime) -> DataFrame:
         "collected_at",
         F.lit(at).cast("timestamp").alias("ingested_at"),
         F.col("response_id").alias("msg_offset"),
+        "element_index",
     )
 
 
@@ -413,7 +415,12 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
         stored_raw = spark.read.parquet(f"{lake_root}/raw/responses")
         snaps = responses_as_snapshots(stored_raw.where(F.col("ingested_at") == stamp), at)
         clean_path = f"{lake_root}/clean/positions"
-        refresh_clean_positions(spark, snaps, clean_path)
+        merge_into_clean(
+            spark,
+            clean_positions(snaps, order=("ingested_at", "msg_offset", "element_index")),
+            clean_path,
+            CLEAN_POSITIONS_SCHEMA,
+        )
     finally:
         judged.unpersist()
     clean = as_snapshots(read_clean(spark, clean_path, CLEAN_POSITIONS_SCHEMA))
