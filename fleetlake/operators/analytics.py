@@ -19,18 +19,18 @@ from fleetlake.operators.sequence import DEFAULT_BUCKET_S, with_last_marked, wit
 DIRECTION_OFFSET = 32768
 
 
-def has_vehicle_and_time() -> Column:
-    """Ping filter: a vehicle id and a report time that parses."""
-    return F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull()
+def has_vehicle(v: Column) -> Column:
+    """Vehicle-element filter: a vehicle id."""
+    return v["p"].isNotNull()
 
 
-def has_position() -> Column:
-    """Ping filter: a vehicle id, a valid time and a real position (not null, not 0,0)."""
+def has_position(v: Column) -> Column:
+    """Vehicle-element filter: a vehicle id and a real position (not null, not 0,0)."""
     return (
-        has_vehicle_and_time()
-        & F.col("lat").isNotNull()
-        & F.col("lon").isNotNull()
-        & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0))
+        has_vehicle(v)
+        & v["py"].isNotNull()
+        & v["px"].isNotNull()
+        & ~((v["py"] == 0.0) & (v["px"] == 0.0))
     )
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import REGION, BoundingBox
 from fleetlake.functions.time import parse_event_time
-from fleetlake.operators.snapshots import latest_versions, snapshot_key
+from fleetlake.operators.snapshots import latest_per_key
 
 def _line_attrs() -> list[Column]:
     return [
@@ -55,29 +57,39 @@ def with_event_time(pings: DataFrame) -> DataFrame:
     )
 
 
-def kept_pings(snapshots: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Pings of the latest copy of each line snapshot, one per array element.
+def kept_pings(
+    snapshots: DataFrame,
+    vehicle_filter: Callable[[Column], Column] | None = None,
+    require_time: bool = True,
+) -> DataFrame:
+    """Pings of the latest copy of each line snapshot, with their parsed time ``ts``.
 
     A snapshot key ``(cl, collected_at)`` keeps the copy with the greatest
-    ``(ingested_at, msg_offset)``.  The winners come from a narrow key scan; the
-    pings are exploded, timed and filtered by ``keep`` (a predicate over ping
-    columns, ``ts`` included) *before* they meet the winners, so only surviving
-    pings are shuffled.  Exact copies of a record share the winning version and
-    are told apart by array position, so each element counts once.
+    ``(ingested_at, msg_offset)``; exact copies collapse to one.
+    ``vehicle_filter`` is a cheap predicate over one vehicle element (fields
+    ``p, a, ta, py, px``).  It trims each record's array *before* the
+    deduplication shuffle, so only kept vehicles -- and the line attributes of
+    records that still hold one -- cross the exchange.  The arrays are
+    exploded after it; with ``require_time`` pings whose time does not parse
+    are dropped.
     """
-    winners = latest_versions(snapshots)
-    pings = snapshots.select(
-        snapshot_key().alias("_snap"),
-        F.struct("ingested_at", "msg_offset").alias("_version"),
-        "msg_offset",
-        "collected_at",
-        "ingested_at",
-        *_line_attrs(),
-        F.posexplode("vs").alias("_pos", "v"),
+    vs = F.col("vs") if vehicle_filter is None else F.filter("vs", vehicle_filter)
+    if vehicle_filter is None:
+        slim = snapshots.select("cl", "collected_at", "ingested_at", "msg_offset", "c", "sl", "lt0", "lt1", "vs")
+    else:
+        has = F.coalesce(F.size(vs), F.lit(0)) > 0
+        slim = snapshots.select(
+            "cl",
+            "collected_at",
+            "ingested_at",
+            "msg_offset",
+            *[F.when(has, F.col(c)).alias(c) for c in ("c", "sl", "lt0", "lt1")],
+            F.when(has, vs).alias("vs"),
+        )
+    kept = latest_per_key(slim)
+    out = kept.select(
+        "msg_offset", "collected_at", "ingested_at", *_line_attrs(), F.explode("vs").alias("v")
     ).select(
-        "_snap",
-        "_version",
-        "_pos",
         "msg_offset",
         "collected_at",
         "ingested_at",
@@ -87,25 +99,20 @@ def kept_pings(snapshots: DataFrame, keep: Column | None = None) -> DataFrame:
         "direction",
         "origin",
         "destination",
-    )
-    pings = pings.withColumn("ts", parse_event_time(F.col("reported")))
-    if keep is not None:
-        pings = pings.where(keep)
-    return (
-        pings.join(winners, "_snap")
-        .where(F.col("_version") == F.col("_latest"))
-        .dropDuplicates(["_snap", "_pos"])
-        .drop("_snap", "_version", "_latest", "_pos")
-    )
+    ).withColumn("ts", parse_event_time(F.col("reported")))
+    return out.where(F.col("ts").isNotNull()) if require_time else out
+
+
+def inside(box: BoundingBox) -> Callable[[Column], Column]:
+    """Vehicle-element predicate: a position inside ``box`` (null positions are outside)."""
+    return lambda v: box.contains(v["py"], v["px"])
 
 
 def region_pings(snapshots: DataFrame, box: BoundingBox = REGION) -> DataFrame:
     """Pings of kept snapshots with a valid time inside ``box``; repeats kept."""
-    return kept_pings(
-        snapshots, F.col("ts").isNotNull() & box.contains(F.col("lat"), F.col("lon"))
-    )
+    return kept_pings(snapshots, inside(box))
 
 
 def valid_kept_pings(snapshots: DataFrame) -> DataFrame:
     """Pings of kept snapshots whose report time parses, anywhere in the city."""
-    return kept_pings(snapshots, F.col("ts").isNotNull())
+    return kept_pings(snapshots)

@@ -52,23 +52,6 @@ def snapshot_key(keys: Sequence[str] = SNAPSHOT_KEY) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def latest_versions(
-    df: DataFrame,
-    keys: Sequence[str] = SNAPSHOT_KEY,
-    order: Sequence[str] = LATEST_ORDER,
-) -> DataFrame:
-    """The winning version ``_latest`` of each key ``_snap``, from a narrow scan.
-
-    Only key and order columns are read and aggregated (partially, map-side), so
-    the wide nested payload never crosses a shuffle to pick the winners.
-    """
-    return (
-        df.select(snapshot_key(keys).alias("_snap"), F.struct(*order).alias("_version"))
-        .groupBy("_snap")
-        .agg(F.max("_version").alias("_latest"))
-    )
-
-
 def merge_by_key(
     new: DataFrame,
     stored: DataFrame | None,

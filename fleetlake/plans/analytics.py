@@ -37,7 +37,7 @@ def _region(spark, tables_dir):
 
 def vehicle_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kilometres each vehicle travelled between its consecutive valid positions citywide."""
-    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position())
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)
     return analytics.vehicle_distance(analytics.one_position_per_instant(kept))
 
 
@@ -57,7 +57,7 @@ def bunching_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _transitions(spark, tables_dir):
-    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_vehicle_and_time())
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_vehicle)
     return analytics.line_transitions(kept)
 
 
@@ -73,7 +73,7 @@ def trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stationary_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of at least ten minutes in which a vehicle stays within 30 m of where it stopped."""
-    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position())
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)
     return analytics.stationary_runs(analytics.one_position_per_instant(kept))
 
 
@@ -118,7 +118,14 @@ def nearest_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_region_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions inside several named regions in one pass, once per containing region."""
-    valid = pings.valid_kept_pings(_snapshots(spark, tables_dir))
+    def in_any(v):
+        inside = [box.contains(v["py"], v["px"]) for box in REGIONS.values()]
+        cond = inside[0]
+        for c in inside[1:]:
+            cond = cond | c
+        return cond
+
+    valid = pings.kept_pings(_snapshots(spark, tables_dir), in_any)
     return analytics.in_regions(valid, REGIONS).select(
         "region", "ts", "vehicle_id", "lat", "lon", "line_id"
     )
@@ -220,7 +227,7 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted arrivals against the first observed passage of the same vehicle at the stop."""
     valid = pings.kept_pings(
         _snapshots(spark, tables_dir),
-        analytics.has_position(),
+        analytics.has_position,
     )
     return predictions.prediction_accuracy(_table(spark, tables_dir, "prediction_snapshots"), valid)
 
