@@ -107,28 +107,39 @@ def run_bronze(
     feed's record schema and appended to ``raw_root/<feed>``, stamped with one
     ingestion time for the whole run and partitioned by its date and hour.
     Other values go to ``raw_root/_rejected`` with their topic and offset.
-    Offsets already stored by an earlier run are skipped, so a rerun ingests
-    only what is new; a topic without new messages writes nothing.
+
+    Like a topic consumer, the job commits the last offset it stored per topic
+    partition in a small ledger (``raw_root/_offsets``); a rerun reads only
+    later offsets, so it ingests only what is new.  A topic without new
+    messages writes nothing.
     """
     at = at or ingestion_instant()
     stamp = F.lit(at).cast("timestamp")
     msgs = source.read(spark, list(topic_feeds)).withColumn(
         "ok", F.coalesce(topics.is_json_object(topics.as_text(F.col("value"))), F.lit(False))
     )
-    stored = _stored_offsets(spark, raw_root, topic_feeds)
-    if stored is not None:
-        msgs = msgs.join(stored, ["topic", "partition", "offset"], "left_anti")
+    ledger = f"{raw_root}/_offsets"
+    committed = read_stored(spark, ledger)
+    if committed is not None:
+        last = committed.groupBy("topic", "partition").agg(F.max("last_offset").alias("_last"))
+        msgs = msgs.join(F.broadcast(last), ["topic", "partition"], "left").where(
+            F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
+        ).drop("_last")
     msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = msgs.groupBy("topic").agg(
+        counts = msgs.groupBy("topic", "partition").agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if("ok").alias("decoded"),
             F.count_if(~F.col("ok")).alias("rejected"),
-        )
-        present = {r["topic"]: (r["decoded"], r["rejected"]) for r in counts.collect()}
+            F.max("offset").alias("last_offset"),
+        ).collect()
+        present: dict[str, tuple[int, int]] = {}
+        for r in counts:
+            d, j = present.get(r["topic"], (0, 0))
+            present[r["topic"]] = (d + r["decoded"], j + r["rejected"])
         stamped = [stamp.alias("ingested_at"), partition_date(stamp).alias("part_date"), partition_hour(stamp).alias("part_hour")]
         for topic, feed in topic_feeds.items():
-            decoded, rejected = present.get(topic, (0, 0))
+            decoded, _ = present.get(topic, (0, 0))
             if decoded:
                 schema = topics.record_schema(topic)
                 good = topics.decode_messages(msgs.where((F.col("topic") == topic) & F.col("ok")), schema)
@@ -139,6 +150,11 @@ def run_bronze(
             msgs.where(~F.col("ok")).select(
                 "topic", "partition", "offset", topics.as_text(F.col("value")).alias("json"), *stamped
             ).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{raw_root}/_rejected")
+        if counts:
+            spark.createDataFrame(
+                [(r["topic"], r["partition"], r["last_offset"]) for r in counts],
+                "topic string, partition int, last_offset bigint",
+            ).withColumn("committed_at", stamp).coalesce(1).write.mode("append").parquet(ledger)
         return spark.createDataFrame(
             [(t, d + r, d, r) for t, (d, r) in sorted(present.items())],
             "topic string, messages bigint, decoded bigint, rejected bigint",
@@ -147,20 +163,6 @@ def run_bronze(
         msgs.unpersist()
 
 
-def _stored_offsets(spark: SparkSession, raw_root: str, topic_feeds: Mapping[str, str]) -> DataFrame | None:
-    parts = []
-    for folder in [*{f for f in topic_feeds.values()}, "_rejected"]:
-        stored = read_stored(spark, f"{raw_root}/{folder}")
-        if stored is not None:
-            parts.append(stored.select("topic", "partition", "offset"))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
 def bronze_ingest(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
     """Raw layer job over the topic archive: decode, stamp and append each topic's records."""
     use_utc(spark)
@@ -412,8 +414,9 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
         append_partitioned(judged.drop("accepted", "reason"), f"{lake_root}/raw/responses")
         append_partitioned(judged.where(~F.col("accepted")), f"{lake_root}/raw/rejected")
         counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("ok")).first()
-        stored_raw = spark.read.parquet(f"{lake_root}/raw/responses")
-        snaps = responses_as_snapshots(stored_raw.where(F.col("ingested_at") == stamp), at)
+        run_partition = (F.col("part_date") == partition_date(stamp)) & (F.col("part_hour") == partition_hour(stamp))
+        stored_raw = spark.read.option("basePath", f"{lake_root}/raw/responses").parquet(f"{lake_root}/raw/responses")
+        snaps = responses_as_snapshots(stored_raw.where(run_partition & (F.col("ingested_at") == stamp)), at)
         clean_path = f"{lake_root}/clean/positions"
         merge_into_clean(
             spark,
