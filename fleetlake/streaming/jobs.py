@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.plans import layers
-from fleetlake.sources.lake import latest_version, path_exists
+from fleetlake.operators import pings
+from fleetlake.sources.lake import path_exists
+from fleetlake.streaming.incremental import IncrementalMarts
 from fleetlake.sources.topics import TopicSource, as_text
 
 # The refresh period of the lake.
@@ -97,27 +100,46 @@ def start_clean_predictions(
     return _trigger(query, trigger).start()
 
 
+STREAM_CLEAN_SCHEMA = StructType(
+    [*layers.CLEAN_POSITIONS_SCHEMA.fields, StructField("batch_id", LongType(), True)]
+)
+
+
 def start_mart_refresh(
     snapshots: DataFrame,
     clean_path: str,
-    gold_root: str,
+    marts_root: str,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
+    window_s: int = 300,
 ) -> StreamingQuery:
-    """Merge each micro-batch into the clean table, then recompute and publish the six marts.
+    """Merge each micro-batch into the clean table, then refresh the marts it can change.
 
-    The marts are recomputed from the whole clean table, so a late ping
-    revises every result it touches: its own row, its vehicle's next segment,
-    its line's next headway and the rolling means after it.
+    Clean rows are tagged with their micro-batch, and the batch's new region
+    pings are taken from the clean table by that tag, so a retried batch
+    refreshes the same hours without adding anything twice.  Late pings revise
+    every result they touch: their own rows, the next segment of their vehicle,
+    the next headway of their line and the rolling means after them.
     """
+    store = IncrementalMarts(marts_root, window_s)
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        wrote = layers.refresh_clean_positions(spark, batch, clean_path)
-        unpublished = latest_version(spark, f"{gold_root}/region_positions") is None
-        if (wrote or unpublished) and path_exists(spark, clean_path):
-            clean = layers.read_clean(spark, clean_path, layers.CLEAN_POSITIONS_SCHEMA)
-            layers.refresh_marts(spark, layers.as_snapshots(clean), gold_root)
+        rows = layers.clean_positions(batch).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
+        layers.merge_into_clean(spark, rows, clean_path, STREAM_CLEAN_SCHEMA)
+        if not path_exists(spark, clean_path):
+            return
+        touched = [tuple(r) for r in rows.select("part_date", "part_hour").distinct().collect()]
+        if not touched:
+            return
+        cond = None
+        for d, h in touched:
+            c = (F.col("part_date") == d) & (F.col("part_hour") == h)
+            cond = c if cond is None else cond | c
+        added = layers.read_clean(spark, clean_path, STREAM_CLEAN_SCHEMA).where(
+            cond & (F.col("batch_id") == epoch_id)
+        )
+        store.apply(spark, pings.region_pings(layers.as_snapshots(added)), epoch_id)
 
     query = snapshots.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(query, trigger).start()
