@@ -164,7 +164,7 @@ STATIONARY_SCHEMA = (
 
 def _greedy_runs(radius_m: float, min_duration_s: float):
     def runs(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort")
+        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
         lat = np.radians(pdf["lat"].to_numpy(dtype=float))
         lon = np.radians(pdf["lon"].to_numpy(dtype=float))
         ts = pdf["ts"].to_numpy()
@@ -189,16 +189,50 @@ def _greedy_runs(radius_m: float, min_duration_s: float):
     return runs
 
 
-def stationary_runs(pings: DataFrame, radius_m: float = 30.0, min_duration_s: float = 600.0) -> DataFrame:
+def stationary_runs(
+    pings: DataFrame,
+    radius_m: float = 30.0,
+    min_duration_s: float = 600.0,
+    bucket_s: int = DEFAULT_BUCKET_S,
+) -> DataFrame:
     """Runs in which a vehicle stays within ``radius_m`` of the run's first ping.
 
     Runs are formed greedily in time order; those lasting at least
-    ``min_duration_s`` are returned.  Each vehicle's pings are processed as one
-    Arrow batch group (a vehicle reports at a bounded rate, so a group grows
-    with the time span, not with the fleet).
+    ``min_duration_s`` are returned.  ``pings`` holds one row per
+    (vehicle_id, ts).
+
+    The greedy rule is sequential, but it restarts at known places: when two
+    consecutive pings are more than ``2 * radius_m`` apart, no anchor lies
+    within ``radius_m`` of both, so a new run starts at the second whatever
+    came before.  Each vehicle's pings are cut there into independent
+    episodes (found with skew-safe sequence windows), and only an episode --
+    a stretch in which the vehicle moves in small steps -- is handed to one
+    Arrow-batched pandas call.
     """
-    return pings.select("vehicle_id", "ts", "lat", "lon").groupBy("vehicle_id").applyInPandas(
-        _greedy_runs(radius_m, min_duration_s), STATIONARY_SCHEMA
+    linked = with_previous(
+        pings.select("vehicle_id", "ts", "lat", "lon"),
+        keys=["vehicle_id"],
+        order=["ts"],
+        carry={"_prev_lat": "lat", "_prev_lon": "lon"},
+        bucket_s=bucket_s,
+    )
+    step = haversine_m(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon"))
+    cut = linked.withColumn("_cut", F.col("_prev_lat").isNull() | (step > 2 * radius_m))
+    episodes = with_last_marked(
+        cut, keys=["vehicle_id"], order=["ts"], mark="_cut", value_col="ts", out="_episode", bucket_s=bucket_s
+    )
+    episodes = episodes.select("vehicle_id", "_episode", "ts", "lat", "lon")
+    # An episode shorter than the minimum duration cannot hold a long enough run.
+    long_enough = (
+        episodes.groupBy("vehicle_id", "_episode")
+        .agg((F.max(F.unix_micros("ts")) - F.min(F.unix_micros("ts"))).alias("_span"))
+        .where(F.col("_span") >= F.lit(int(min_duration_s * 1_000_000)))
+        .select("vehicle_id", "_episode")
+    )
+    return (
+        episodes.join(long_enough, ["vehicle_id", "_episode"], "left_semi")
+        .groupBy("vehicle_id", "_episode")
+        .applyInPandas(_greedy_runs(radius_m, min_duration_s), STATIONARY_SCHEMA)
     )
 
 

@@ -77,3 +77,44 @@ def test_prediction_accuracy_is_consistent(spark, tables):
             ) < 1
             delta = (r.predicted_at - r.collected_at).total_seconds()
             assert -120 <= delta <= 24 * 3600
+
+
+def _greedy(seq, radius=30.0, min_s=600):
+    out, i = [], 0
+    while i < len(seq):
+        j = i + 1
+        while j < len(seq) and _hav(seq[i][1], seq[i][2], seq[j][1], seq[j][2]) <= radius:
+            j += 1
+        if (seq[j - 1][0] - seq[i][0]).total_seconds() >= min_s:
+            out.append((seq[i][0], seq[j - 1][0], j - i))
+        i = j
+    return out
+
+
+def test_stationary_runs_on_creeping_and_parked_vehicles(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from fleetlake.operators.analytics import stationary_runs
+
+    rnd = random.Random(7)
+    rows, by_vehicle = [], {}
+    base = datetime(2026, 3, 2, 22, 40)
+    for v in ("parked", "creeping", "mixed"):
+        lat, lon, t = -23.55, -46.45, base
+        seq = []
+        for k in range(400):
+            t += timedelta(seconds=rnd.choice([20, 30, 45]))
+            if v == "creeping":
+                lat += 0.00012  # about 13 m per step: chains of small steps
+            elif v == "mixed":
+                lat += 0.0001 if k % 50 < 40 else 0.002  # crawl, then jumps of about 220 m
+            else:
+                lat += rnd.uniform(-0.00005, 0.00005)  # jitter of a few metres
+            seq.append((t, lat, lon))
+            rows.append((v, t, lat, lon))
+        by_vehicle[v] = seq
+    df = spark.createDataFrame(rows, "vehicle_id string, ts timestamp, lat double, lon double")
+    got = sorted((r.vehicle_id, r.start_ts, r.end_ts, r.pings) for r in stationary_runs(df, bucket_s=600).collect())
+    want = sorted((v, a, b, n) for v, seq in by_vehicle.items() for a, b, n in _greedy(seq))
+    assert got == want and want
