@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.config import use_utc
+from fleetlake.config import fresh_dir, use_utc
 from fleetlake.functions.geo import REGION, BoundingBox
 from fleetlake.functions.time import parse_event_time
 from fleetlake.operators import analytics, marts, pings, predictions
@@ -181,15 +181,22 @@ def report_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.report_lag(pings.valid_kept_pings(_snapshots(spark, tables_dir)))
 
 
-def ping_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw ping with the first reason it is unusable (null when good)."""
-    raw = pings.explode_pings(_snapshots(spark, tables_dir))
-    return raw.select(
-        "msg_offset",
-        "vehicle_id",
-        F.col("reported").alias("ta"),
-        "collected_at",
-        analytics.quarantine_reason().alias("reason"),
+def ping_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every raw ping with the first reason it is unusable (null when good).
+
+    Good pings (with their parsed time) and quarantined ones (with their
+    reason) are written to separate folders, ``good`` and ``quarantine``,
+    under ``out_root``; the result is both folders read back.
+    """
+    good, bad = quarantine_split(spark, tables_dir)
+    root = out_root or fresh_dir(spark, "ping-quarantine")
+    good.write.mode("append").parquet(f"{root}/good")
+    bad.write.mode("append").parquet(f"{root}/quarantine")
+    columns = ["msg_offset", "vehicle_id", F.col("reported").alias("ta"), "collected_at"]
+    return (
+        spark.read.parquet(f"{root}/good")
+        .select(*columns, F.lit(None).cast("string").alias("reason"))
+        .unionByName(spark.read.parquet(f"{root}/quarantine").select(*columns, "reason"))
     )
 
 

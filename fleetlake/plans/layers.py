@@ -31,7 +31,7 @@ from fleetlake.functions.geo import REGION, BoundingBox
 from fleetlake.functions.time import parse_event_time, partition_date, partition_hour
 from fleetlake.operators import marts, pings
 from fleetlake.operators.snapshots import latest_per_key, merge_by_key
-from fleetlake.schemas import FEEDS, LINE_SNAPSHOT, PREDICTION_STOP, TOPIC_FEEDS
+from fleetlake.schemas import LINE_SNAPSHOT, PREDICTION_STOP, TOPIC_FEEDS
 from fleetlake.sources import responses as resp
 from fleetlake.sources import topics
 from fleetlake.sources.lake import (

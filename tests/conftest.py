@@ -15,6 +15,12 @@ def tables(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_tables(data_root, request) -> str:
+    """The regular tables and a small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="session")
 def small_tables(data_root) -> str:
     return os.path.join(data_root, "sf0.001")

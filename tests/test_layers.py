@@ -13,9 +13,9 @@ def _scalar(df):
     return df[[c for c in df.columns if c not in ("vehicles", "stops")]]
 
 
-def test_silver_positions_matches_reference_sql(spark, tables):
-    actual = layers.silver_positions_refresh(spark, tables).toPandas()
-    expected = run_duckdb(reference_sql("silver_positions_refresh"), tables)
+def test_silver_positions_matches_reference_sql(spark, any_tables):
+    actual = layers.silver_positions_refresh(spark, any_tables).toPandas()
+    expected = run_duckdb(reference_sql("silver_positions_refresh"), any_tables)
     assert_same_rows(_scalar(actual), _scalar(expected))
 
 
@@ -58,9 +58,9 @@ def test_unreadable_stored_table_fails(spark, tables, tmp_path):
         layers.refresh_clean_positions(spark, raw, str(path))
 
 
-def test_gold_refresh_counts_match_reference_sql(spark, tables, tmp_path):
-    actual = layers.gold_marts_refresh(spark, tables, str(tmp_path / "gold")).toPandas()
-    expected = run_duckdb(reference_sql("gold_marts_refresh"), tables)
+def test_gold_refresh_counts_match_reference_sql(spark, any_tables, tmp_path):
+    actual = layers.gold_marts_refresh(spark, any_tables, str(tmp_path / "gold")).toPandas()
+    expected = run_duckdb(reference_sql("gold_marts_refresh"), any_tables)
     assert_same_rows(actual, expected)
     assert lake.read_latest(spark, str(tmp_path / "gold" / "headway")) is not None
     assert spark.sql("SELECT count(*) FROM grid_density").first()[0] == int(

@@ -6,7 +6,6 @@ import os
 from datetime import timedelta, timezone
 
 import duckdb
-import pytest
 
 from fleetlake.plans import feeds
 

@@ -3,7 +3,6 @@
 import random
 from datetime import datetime, timedelta
 
-import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
