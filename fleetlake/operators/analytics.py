@@ -311,6 +311,54 @@ def nearest_stop(pings: DataFrame, stops: DataFrame, radius_m: float = 50.0) ->
     )
 
 
+def nearest_stop_of_every_ping(pings: DataFrame, stops: DataFrame, radius_m: float = 50.0) -> DataFrame:
+    """Each ping (one per vehicle and instant) with its nearest stop within ``radius_m``, or null."""
+    sites = stops.select(
+        F.col("cp").alias("stop_id"), F.col("py").alias("site_lat"), F.col("px").alias("site_lon")
+    )
+    pairs = within_distance(pings.select("vehicle_id", "ts", "lat", "lon"), sites, radius_m, how="left")
+    candidate = F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "stop_id"))
+    return pairs.groupBy("vehicle_id", "ts").agg(F.min(candidate).alias("_best")).select(
+        "vehicle_id", "ts", F.col("_best.stop_id").alias("stop_id")
+    )
+
+
+def stop_visits(
+    pings: DataFrame, stops: DataFrame, radius_m: float = 50.0, bucket_s: int = DEFAULT_BUCKET_S
+) -> DataFrame:
+    """Visits of vehicles to stops, with arrival, departure and dwell time.
+
+    A visit is a maximal run of a vehicle's consecutive pings whose nearest
+    stop within ``radius_m`` is the same stop; any other ping (another stop or
+    none) ends it.  ``pings`` holds one row per (vehicle_id, ts).
+    """
+    placed = nearest_stop_of_every_ping(pings, stops, radius_m)
+    linked = with_previous(
+        placed, keys=["vehicle_id"], order=["ts"], carry={"_prev_stop": "stop_id", "_prev_ts": "ts"}, bucket_s=bucket_s
+    )
+    starts = linked.withColumn(
+        "_start",
+        F.col("stop_id").isNotNull()
+        & (F.col("_prev_ts").isNull() | ~F.col("stop_id").eqNullSafe(F.col("_prev_stop"))),
+    )
+    labelled = with_last_marked(
+        starts, keys=["vehicle_id"], order=["ts"], mark="_start", value_col="ts", out="_visit", bucket_s=bucket_s
+    )
+    return (
+        labelled.where(F.col("stop_id").isNotNull())
+        .groupBy("vehicle_id", "stop_id", "_visit")
+        .agg(F.min("ts").alias("arrived_at"), F.max("ts").alias("departed_at"), F.count(F.lit(1)).alias("pings"))
+        .select(
+            "vehicle_id",
+            "stop_id",
+            "arrived_at",
+            "departed_at",
+            "pings",
+            ((F.unix_micros("departed_at") - F.unix_micros("arrived_at")) / 1e6).alias("dwell_s"),
+        )
+    )
+
+
 def in_regions(pings: DataFrame, regions: Mapping[str, BoundingBox]) -> DataFrame:
     """One row per (region, ping inside it), in one pass over the pings.
 

@@ -31,9 +31,13 @@ def within_distance(
     cell_deg: float = 0.001,
     point_cols: tuple[str, str] = ("lat", "lon"),
     site_cols: tuple[str, str] = ("site_lat", "site_lon"),
+    how: str = "inner",
 ) -> DataFrame:
     """Pairs of a point and a site at most ``radius_m`` metres apart, with ``distance_m``.
 
+    With ``how="left"`` every point is kept, together with all sites of its
+    cell (``distance_m`` may then exceed the radius; no site gives nulls).
+
     An exact range join: each site is copied to every grid cell its radius box
     touches (the box widens with latitude), each point looks only in its own
     cell, and the haversine distance settles the pairs.  The site side is
@@ -62,11 +66,10 @@ def within_distance(
     located = points.withColumn("_cell_y", F.floor(F.col(plat) / cell_deg)).withColumn(
         "_cell_x", F.floor(F.col(plon) / cell_deg)
     )
-    pairs = located.join(broadcast_if_small(cells), ["_cell_y", "_cell_x"])
-    return (
-        pairs.withColumn(
-            "distance_m", haversine_m(F.col(plat), F.col(plon), F.col(slat), F.col(slon))
-        )
-        .where(F.col("distance_m") <= radius_m)
-        .drop("_cell_y", "_cell_x")
-    )
+    pairs = located.join(broadcast_if_small(cells), ["_cell_y", "_cell_x"], how)
+    pairs = pairs.withColumn(
+        "distance_m", haversine_m(F.col(plat), F.col(plon), F.col(slat), F.col(slon))
+    ).drop("_cell_y", "_cell_x")
+    if how == "inner":
+        return pairs.where(F.col("distance_m") <= radius_m)
+    return pairs

@@ -116,6 +116,13 @@ def nearest_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.nearest_stop(_region(spark, tables_dir), stops, radius_m=50.0)
 
 
+def stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's visits to catalogued stops: arrival, departure, pings and dwell time."""
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)
+    stops = _table(spark, tables_dir, "stop_catalog")
+    return analytics.stop_visits(analytics.one_position_per_instant(kept), stops, radius_m=50.0)
+
+
 def multi_region_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions inside several named regions in one pass, once per containing region."""
     def in_any(v):
