@@ -116,3 +116,25 @@ def region_pings(snapshots: DataFrame, box: BoundingBox = REGION) -> DataFrame:
 def valid_kept_pings(snapshots: DataFrame) -> DataFrame:
     """Pings of kept snapshots whose report time parses, anywhere in the city."""
     return kept_pings(snapshots)
+
+
+def count_stages(snapshots: DataFrame, box: BoundingBox = REGION) -> DataFrame:
+    """One row: records, pings, valid pings and region pings, counted in one pass.
+
+    Pings are counted inside each record's array with higher-order functions,
+    so nothing is exploded or shuffled before the final sum.
+    """
+    vs = F.coalesce(F.col("vs"), F.array())
+
+    def timed(v: Column) -> Column:
+        return parse_event_time(v["ta"]).isNotNull()
+
+    def in_box(v: Column) -> Column:
+        return timed(v) & F.coalesce(box.contains(v["py"], v["px"]), F.lit(False))
+
+    return snapshots.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(F.size(vs)), F.lit(0)).cast("bigint").alias("pings"),
+        F.coalesce(F.sum(F.size(F.filter(vs, timed))), F.lit(0)).cast("bigint").alias("valid_pings"),
+        F.coalesce(F.sum(F.size(F.filter(vs, in_box))), F.lit(0)).cast("bigint").alias("region_pings"),
+    )

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from fleetlake.config import fresh_dir, use_utc
 from fleetlake.functions.geo import REGION, BoundingBox
-from fleetlake.functions.time import parse_event_time, partition_date, partition_hour
+from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.operators import marts, pings
 from fleetlake.operators.snapshots import latest_per_key, merge_by_key
 from fleetlake.schemas import LINE_SNAPSHOT, PREDICTION_STOP, TOPIC_FEEDS
@@ -308,19 +308,8 @@ def as_snapshots(clean: DataFrame) -> DataFrame:
 
 def ping_counts(snapshots: DataFrame, box: BoundingBox = REGION) -> dict[str, int]:
     """Pings, valid pings and region pings of the snapshots, counted in one pass."""
-    vs = F.coalesce(F.col("vs"), F.array())
-
-    def timed(v):
-        return parse_event_time(v["ta"]).isNotNull()
-
-    row = snapshots.agg(
-        F.sum(F.size(vs)).alias("pings"),
-        F.sum(F.size(F.filter(vs, timed))).alias("valid_pings"),
-        F.sum(
-            F.size(F.filter(vs, lambda v: timed(v) & F.coalesce(box.contains(v["py"], v["px"]), F.lit(False))))
-        ).alias("region_pings"),
-    ).first()
-    return {k: int(row[k] or 0) for k in ("pings", "valid_pings", "region_pings")}
+    row = pings.count_stages(snapshots, box).first()
+    return {k: int(row[k]) for k in ("pings", "valid_pings", "region_pings")}
 
 
 def refresh_marts(
