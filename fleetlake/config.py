@@ -51,3 +51,45 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/fleetlake-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Bytes stored under the given paths (from the file system's content summary)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def tune_for_input(
+    spark: SparkSession,
+    stored_bytes: int,
+    partition_bytes: int = 256 * 1024 * 1024,
+    expansion: float = 4.0,
+) -> int:
+    """Size shuffles for an input of ``stored_bytes`` compressed Parquet; returns the partition count.
+
+    Nested snapshot arrays grow about ``expansion`` times once exploded and
+    decompressed, so the shuffle partition count aims at ``partition_bytes``
+    of expanded rows per task (never fewer than two per core).  Adaptive
+    execution coalesces small partitions, splits skewed join partitions and
+    re-plans joins from measured sizes; scan splits stay at 128 MB.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(2 * cores, int(stored_bytes * expansion / partition_bytes) + 1)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return partitions

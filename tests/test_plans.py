@@ -60,3 +60,18 @@ def test_partitioned_read_prunes_partitions(spark, tables, tmp_path):
     metrics = scan.metrics()
     assert metrics.apply("numFiles").value() == 2
     assert "part_hour" in scan.toString()
+
+
+def test_tuning_sizes_partitions_from_input(spark, tables):
+    from fleetlake.config import input_bytes, tune_for_input
+    from fleetlake.sources.tables import table_path
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, table_path(tables, "position_snapshots"))
+        assert size > 0
+        n = tune_for_input(spark, size * 10_000)
+        assert n == int(spark.conf.get("spark.sql.shuffle.partitions")) and n > 100
+        assert tune_for_input(spark, 1) == 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
