@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import duckdb
@@ -56,8 +57,8 @@ def _plain(v):
         return None
     if isinstance(v, (pd.Timestamp,)):
         return int(v.tz_convert("UTC").value // 1000) if v.tzinfo else int(v.value // 1000)
-    if isinstance(v, (list, tuple, np.ndarray, dict)):
-        return repr(v)
+    if isinstance(v, (list, tuple, np.ndarray, dict)) or hasattr(v, "asDict"):
+        return json.dumps(_nested(v), sort_keys=True)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.floating,)):
@@ -65,6 +66,25 @@ def _plain(v):
     return v
 
 
+def _nested(v):
+    """Nested rows, dicts and lists as plain JSON-ready values (floats rounded to 9 places)."""
+    if v is None or v is pd.NA:
+        return None
+    if hasattr(v, "asDict"):
+        return {k: _nested(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _nested(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_nested(x) for x in v]
+    if isinstance(v, (float, np.floating)):
+        return None if np.isnan(v) else round(float(v), 9)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
+    return v
+
+
 def _sort_key(row: tuple, decimals: int) -> tuple:
     key = []
     for x in row:

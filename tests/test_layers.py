@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, reference_sql, run_duckdb
 
 
 def _scalar(df):
-    return df[[c for c in df.columns if c not in ("vehicles", "stops")]]
+    return df
 
 
 def test_silver_positions_matches_reference_sql(spark, any_tables):
