@@ -9,7 +9,9 @@ becomes null.  Nothing raises.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -99,3 +101,40 @@ def decode_json(text: Column, schema: DataType) -> Column:
 def json_text(value: Column) -> Column:
     """Render a value as JSON, writing null fields as ``null`` instead of omitting them."""
     return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def infer_schema(df: DataFrame, text: Column) -> StructType:
+    """The union of the fields of JSON objects in ``text``, as a Spark schema.
+
+    The schema is inferred by one aggregation over the parsed values (not by a
+    pass in Python): whole numbers become ``bigint``, other numbers ``double``,
+    nested objects structs, and fields whose type varies between records text.
+    Values that are not one complete JSON value are ignored.
+    """
+    ddl = df.select(F.schema_of_variant_agg(parse_variant(text)).alias("s")).first()["s"]
+    if ddl is None or not ddl.startswith("OBJECT<"):
+        return StructType([])
+    ddl = re.sub(r"\bOBJECT<", "STRUCT<", ddl)
+    ddl = re.sub(r"\bDECIMAL\(\d+,\s*0\)", "BIGINT", ddl)
+    ddl = re.sub(r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
+    ddl = re.sub(r"\bVARIANT\b", "STRING", ddl)
+    return StructType.fromDDL(ddl[len("STRUCT<") : -1])
+
+
+def flatten_struct(df: DataFrame, col: str, sep: str = ".") -> DataFrame:
+    """Replace struct column ``col`` by one column per leaf field, named with dotted paths.
+
+    Nested objects become ``col.a.b`` columns; arrays stay whole.
+    """
+    dt = df.schema[col].dataType
+    leaves: list[Column] = []
+
+    def walk(c: Column, t: DataType, name: str) -> None:
+        if isinstance(t, StructType):
+            for f in t.fields:
+                walk(c[f.name], f.dataType, f"{name}{sep}{f.name}")
+        else:
+            leaves.append(c.alias(name))
+
+    walk(F.col(col), dt, col)
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != col], *leaves)

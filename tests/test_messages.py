@@ -200,3 +200,28 @@ def test_bronze_counts_and_rerun(spark, tables, tmp_path):
     assert stored.count() == want["transit.positions"][1]
     assert stored.select("offset").distinct().count() == stored.count()
     assert sorted(c for c in stored.columns if c.startswith("part_")) == ["part_date", "part_hour"]
+
+
+def test_decoding_infers_the_union_of_fields(spark, tables):
+    from fleetlake.sources.tables import table_path
+    from fleetlake.sources.topics import TopicSource, decode_messages
+
+    msgs = TopicSource(table_path=table_path(tables, "feed_messages")).read(spark, ["transit.lines"])
+    decoded = decode_messages(msgs)
+    fields = {f.name: f.dataType.simpleString() for f in decoded.schema.fields}
+    assert {"cl", "lc", "lt", "sl", "tl", "tp", "ts", "data_coleta"} <= set(fields)
+    assert fields["cl"] == "bigint" and fields["lc"] == "boolean" and fields["lt"] == "string"
+    by_offset = {r.offset: r for r in decoded.collect()}
+    for row in _rows(tables, "feed_messages", "WHERE topic = 'transit.lines'"):
+        obj = _load(row[6])
+        if isinstance(obj, dict):
+            assert by_offset[row[2]].cl == _long(obj.get("cl"))
+
+
+def test_flatten_struct_uses_dotted_names(spark):
+    from fleetlake.functions.json import flatten_struct
+
+    df = spark.createDataFrame([(1, ((2, "x"), [1, 2]))], "id int, r struct<a:struct<b:int,c:string>,d:array<int>>")
+    flat = flatten_struct(df, "r")
+    assert flat.columns == ["id", "r.a.b", "r.a.c", "r.d"]
+    assert tuple(flat.first()) == (1, 2, "x", [1, 2])
