@@ -359,6 +359,19 @@ def stop_visits(
     )
 
 
+def dwell_profile(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Visits, mean dwell and approximate 90th-percentile dwell per stop and UTC hour of arrival.
+
+    The percentile is a value of the group whose rank is within ``n / accuracy``
+    of the exact one.
+    """
+    return visits.groupBy("stop_id", hour_of(F.col("arrived_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("dwell_s").alias("mean_dwell_s"),
+        F.percentile_approx("dwell_s", 0.9, accuracy).alias("p90_dwell_s"),
+    )
+
+
 def in_regions(pings: DataFrame, regions: Mapping[str, BoundingBox]) -> DataFrame:
     """One row per (region, ping inside it), in one pass over the pings.
 

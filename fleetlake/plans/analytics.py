@@ -123,6 +123,11 @@ def stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stop_visits(analytics.one_position_per_instant(kept), stops, radius_m=50.0)
 
 
+def stop_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long vehicles dwell at each stop, per hour: visits, mean and 90th percentile."""
+    return analytics.dwell_profile(stop_visits(spark, tables_dir))
+
+
 def multi_region_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions inside several named regions in one pass, once per containing region."""
     def in_any(v):

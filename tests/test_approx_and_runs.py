@@ -118,3 +118,18 @@ def test_stationary_runs_on_creeping_and_parked_vehicles(spark):
     got = sorted((r.vehicle_id, r.start_ts, r.end_ts, r.pings) for r in stationary_runs(df, bucket_s=600).collect())
     want = sorted((v, a, b, n) for v, seq in by_vehicle.items() for a, b, n in _greedy(seq))
     assert got == want and want
+
+
+def test_dwell_profile_matches_visits(spark, tables):
+    visits = defaultdict(list)
+    for r in analytics.stop_visits(spark, tables).collect():
+        hour = r.arrived_at.replace(minute=0, second=0, microsecond=0)
+        visits[(r.stop_id, hour)].append(r.dwell_s)
+    got = analytics.stop_dwell_profile(spark, tables).collect()
+    assert {(r.stop_id, r.hour) for r in got} == set(visits)
+    for r in got:
+        values = sorted(visits[(r.stop_id, r.hour)])
+        n = len(values)
+        assert r.visits == n and abs(r.mean_dwell_s - sum(values) / n) < 1e-6
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.p90_dwell_s]
+        assert ranks and min(abs(k - math.ceil(0.9 * n)) for k in ranks) <= max(0.01 * n, 1)
