@@ -31,9 +31,12 @@ _NAN_TOKEN = r"([:\[,]\s*)[-+]?NaN(\s*[,\]}])"
 
 
 def without_nan(text: Column) -> Column:
-    """Replace bare ``NaN`` values by ``null`` (twice, for adjacent ones)."""
+    """Replace bare ``NaN`` values by ``null`` (twice, for adjacent ones).
+
+    Text without the letters ``NaN`` is returned as is, without running the pattern.
+    """
     once = F.regexp_replace(text, _NAN_TOKEN, "$1null$2")
-    return F.regexp_replace(once, _NAN_TOKEN, "$1null$2")
+    return F.when(text.contains("NaN"), F.regexp_replace(once, _NAN_TOKEN, "$1null$2")).otherwise(text)
 
 
 def parse_variant(text: Column) -> Column:
