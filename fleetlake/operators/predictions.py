@@ -182,3 +182,78 @@ def prediction_accuracy(
         )
     )
 
+
+
+def latest_prediction_before(
+    visits: DataFrame,
+    predictions: DataFrame,
+    max_age_s: int = 1800,
+    bucket_s: int = 3600,
+) -> DataFrame:
+    """Each stop visit with the latest prediction made for its vehicle and stop before arrival.
+
+    An as-of join: visits and predictions of one (vehicle, stop) are merged in
+    time order and the latest prediction is carried forward to each visit with
+    skew-safe sequence windows, so no pairs are formed.  A prediction collected
+    at the arrival instant counts as earlier; one older than ``max_age_s`` does
+    not count.
+    """
+    from fleetlake.operators.sequence import with_last_marked
+
+    preds = predictions.select(
+        "vehicle_id",
+        "stop_id",
+        F.col("collected_at").alias("_at"),
+        F.lit(0).alias("_rank"),
+        F.lit(True).alias("_is_prediction"),
+        F.struct(
+            F.col("collected_at").alias("predicted_from"),
+            "predicted_at",
+            "line_id",
+        ).alias("_prediction"),
+    )
+    seen = visits.select(
+        "vehicle_id",
+        "stop_id",
+        F.col("arrived_at").alias("_at"),
+        F.lit(1).alias("_rank"),
+        F.lit(False).alias("_is_prediction"),
+        "arrived_at",
+        "departed_at",
+    )
+    merged = preds.unionByName(seen, allowMissingColumns=True)
+    carried = with_last_marked(
+        merged,
+        keys=["vehicle_id", "stop_id"],
+        order=["_at", "_rank"],
+        mark="_is_prediction",
+        value_col="_prediction",
+        out="_latest",
+        bucket_s=bucket_s,
+    )
+    fresh = F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(F.col("_latest.predicted_from")) <= max_age_s
+    return carried.where(~F.col("_is_prediction")).select(
+        "vehicle_id",
+        "stop_id",
+        "arrived_at",
+        "departed_at",
+        F.when(fresh, F.col("_latest.line_id")).alias("line_id"),
+        F.when(fresh, F.col("_latest.predicted_from")).alias("predicted_from"),
+        F.when(fresh, F.col("_latest.predicted_at")).alias("predicted_at"),
+    )
+
+
+def punctuality(matched: DataFrame, tolerance_s: int = 300) -> DataFrame:
+    """Share of stop visits within ``tolerance_s`` of their latest prediction, per line and hour."""
+    error = (F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(F.col("predicted_at"))).cast("double")
+    return (
+        matched.where(F.col("predicted_at").isNotNull())
+        .withColumn("_error", error)
+        .groupBy("line_id", hour_of(F.col("arrived_at")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.count_if(F.abs(F.col("_error")) <= tolerance_s).alias("on_time"),
+            F.avg(F.abs(F.col("_error"))).alias("mean_abs_error_s"),
+        )
+        .withColumn("on_time_share", F.col("on_time") / F.col("visits"))
+    )

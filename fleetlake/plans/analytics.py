@@ -251,6 +251,16 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions.prediction_accuracy(_table(spark, tables_dir, "prediction_snapshots"), valid)
 
 
+def line_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line and hour, the share of stop visits within five minutes of their latest prediction."""
+    responses = keep_latest(
+        _table(spark, tables_dir, "prediction_snapshots"), keys=["request_key", "collected_at"]
+    )
+    preds = predictions.predicted_instants(responses)
+    matched = predictions.latest_prediction_before(stop_visits(spark, tables_dir), preds)
+    return predictions.punctuality(matched)
+
+
 def quarantine_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Good raw pings (with their parsed time) and quarantined ones (with a reason)."""
     raw = pings.explode_pings(_snapshots(spark, tables_dir)).withColumn(

@@ -133,3 +133,39 @@ def test_dwell_profile_matches_visits(spark, tables):
         assert r.visits == n and abs(r.mean_dwell_s - sum(values) / n) < 1e-6
         ranks = [i + 1 for i, x in enumerate(values) if x == r.p90_dwell_s]
         assert ranks and min(abs(k - math.ceil(0.9 * n)) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_latest_prediction_before_matches_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from fleetlake.operators.predictions import latest_prediction_before
+
+    rnd = random.Random(11)
+    base = datetime(2026, 3, 2, 9, 0)
+    preds, visits = [], []
+    for _ in range(300):
+        v, s = rnd.choice(["A", "B", None]), rnd.choice([1, 2])
+        at = base + timedelta(seconds=rnd.randrange(0, 4 * 3600, 30))
+        preds.append((v, s, at, at + timedelta(minutes=rnd.randint(0, 40)), rnd.choice([10, 20])))
+    for _ in range(120):
+        v, s = rnd.choice(["A", "B", None]), rnd.choice([1, 2])
+        at = base + timedelta(seconds=rnd.randrange(0, 4 * 3600, 30))  # on the same grid: ties occur
+        visits.append((v, s, at, at + timedelta(seconds=40)))
+    pdf = spark.createDataFrame(preds, "vehicle_id string, stop_id bigint, collected_at timestamp, predicted_at timestamp, line_id bigint")
+    vdf = spark.createDataFrame(visits, "vehicle_id string, stop_id bigint, arrived_at timestamp, departed_at timestamp")
+    got = sorted(
+        ((r.vehicle_id or "", r.stop_id, r.arrived_at, r.predicted_from, r.predicted_at)
+         for r in latest_prediction_before(vdf, pdf, max_age_s=1800, bucket_s=600).collect()),
+        key=str,
+    )
+    want = []
+    for v, s, at, _ in visits:
+        best = None
+        for pv, ps, pat, pred, line in preds:
+            if pv == v and ps == s and pat <= at and (best is None or (pat, pred) > (best[0], best[1])):
+                best = (pat, pred)
+        if best is not None and (at - best[0]).total_seconds() > 1800:
+            best = None
+        want.append((v or "", s, at, best[0] if best else None, best[1] if best else None))
+    assert got == sorted(want, key=str)
