@@ -225,3 +225,17 @@ def test_flatten_struct_uses_dotted_names(spark):
     flat = flatten_struct(df, "r")
     assert flat.columns == ["id", "r.a.b", "r.a.c", "r.d"]
     assert tuple(flat.first()) == (1, 2, "x", [1, 2])
+
+
+def test_watchlist_text_files(spark, tmp_path):
+    from fleetlake.sources.watchlist import read_watchlist_text, watchlist_keys
+
+    (tmp_path / "line_ids.txt").write_bytes(b"# watched lines\r\n28953\r\n  28953  \r\n\r\n22739\r\n<line>")
+    (tmp_path / "line_codes.txt").write_bytes(b"6849-10\r\n6849-10\r\n")
+    keys = watchlist_keys(read_watchlist_text(spark, str(tmp_path)))
+    assert sorted(tuple(r) for r in keys.collect()) == [
+        ("line_codes.txt", "6849-10"),
+        ("line_ids.txt", "22739"),
+        ("line_ids.txt", "28953"),
+        ("line_ids.txt", "<line>"),
+    ]
