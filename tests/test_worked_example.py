@@ -91,3 +91,35 @@ def test_grid_density(region):
 def test_accessibility_share(region):
     got = sorted((_sec(r.ts), _r(r.pct_accessible), r.active_fleet) for r in marts.accessibility_share(region).collect())
     assert got == [(0, 50.0, 2), (60, 33.3333, 2), (90, 100.0, 1), (360, 100.0, 1), (361, 100.0, 1)]
+
+
+def test_segment_across_a_line_change_belongs_to_the_later_line(spark):
+    rows = []
+    # One vehicle: two pings on line 1, then one on line 2 (the direction flips at a terminal).
+    for i, (sec, line, lat) in enumerate([(0, 1, -23.5500), (60, 1, -23.5510), (120, 2, -23.5520)]):
+        ta = (BASE + timedelta(seconds=sec)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        rows.append((line, f"L{line}", line, "O", "D", 1, [("A", True, ta, lat, -46.45)], "07:00",
+                     BASE + timedelta(milliseconds=i), BASE, i))
+    region = pings.region_pings(spark.createDataFrame(rows, SNAPSHOT_SCHEMA))
+    got = sorted((_sec(r.ts), r.line_id, _r(r.speed_kmh), _r(r.rolling_kmh))
+                 for r in marts.vehicle_speed(marts.segments(region)).collect())
+    assert got == [(60, 1, 6.6717, 6.6717), (120, 2, 6.6717, 6.6717)]
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from fleetlake.functions.time import parse_event_time, partition_date, partition_hour
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.createDataFrame([("2026-03-02T23:30:00Z",), ("2026-03-02 23:30:00",), ("n/a",), ("10:30",)], "ta string")
+        out = df.select(F.unix_seconds(parse_event_time(F.col("ta"))).alias("s"),
+                        partition_date(parse_event_time(F.col("ta"))).alias("d"),
+                        partition_hour(parse_event_time(F.col("ta"))).alias("h")).collect()
+        assert [tuple(r) for r in out] == [
+            (1772494200, "2026-03-02", "23"), (1772494200, "2026-03-02", "23"), (None, None, None), (None, None, None)
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
