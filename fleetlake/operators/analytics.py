@@ -35,11 +35,11 @@ def has_position(v: Column) -> Column:
 
 
 def one_position_per_instant(pings: DataFrame) -> DataFrame:
-    """One ping per (vehicle_id, ts): the smallest latitude, then longitude."""
+    """One ping per (vehicle_id, ts): the smallest latitude, then longitude (with that ping's line)."""
     return (
         pings.groupBy("vehicle_id", "ts")
-        .agg(F.min(F.struct("lat", "lon")).alias("_p"))
-        .select("vehicle_id", "ts", "_p.lat", "_p.lon")
+        .agg(F.min(F.struct("lat", "lon", "line_id")).alias("_p"))
+        .select("vehicle_id", "ts", "_p.lat", "_p.lon", "_p.line_id")
     )
 
 
@@ -316,11 +316,11 @@ def nearest_stop_of_every_ping(pings: DataFrame, stops: DataFrame, radius_m: flo
     sites = stops.select(
         F.col("cp").alias("stop_id"), F.col("py").alias("site_lat"), F.col("px").alias("site_lon")
     )
-    pairs = within_distance(pings.select("vehicle_id", "ts", "lat", "lon"), sites, radius_m, how="left")
+    pairs = within_distance(pings.select("vehicle_id", "ts", "lat", "lon", "line_id"), sites, radius_m, how="left")
     candidate = F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "stop_id"))
-    return pairs.groupBy("vehicle_id", "ts").agg(F.min(candidate).alias("_best")).select(
-        "vehicle_id", "ts", F.col("_best.stop_id").alias("stop_id")
-    )
+    return pairs.groupBy("vehicle_id", "ts").agg(
+        F.min(candidate).alias("_best"), F.any_value("line_id").alias("line_id")
+    ).select("vehicle_id", "ts", "line_id", F.col("_best.stop_id").alias("stop_id"))
 
 
 def stop_visits(
@@ -330,7 +330,8 @@ def stop_visits(
 
     A visit is a maximal run of a vehicle's consecutive pings whose nearest
     stop within ``radius_m`` is the same stop; any other ping (another stop or
-    none) ends it.  ``pings`` holds one row per (vehicle_id, ts).
+    none) ends it.  ``line_id`` is the line of the arrival ping.  ``pings``
+    holds one row per (vehicle_id, ts) with its line.
     """
     placed = nearest_stop_of_every_ping(pings, stops, radius_m)
     linked = with_previous(
@@ -347,10 +348,16 @@ def stop_visits(
     return (
         labelled.where(F.col("stop_id").isNotNull())
         .groupBy("vehicle_id", "stop_id", "_visit")
-        .agg(F.min("ts").alias("arrived_at"), F.max("ts").alias("departed_at"), F.count(F.lit(1)).alias("pings"))
+        .agg(
+            F.min("ts").alias("arrived_at"),
+            F.max("ts").alias("departed_at"),
+            F.count(F.lit(1)).alias("pings"),
+            F.min_by("line_id", "ts").alias("line_id"),
+        )
         .select(
             "vehicle_id",
             "stop_id",
+            "line_id",
             "arrived_at",
             "departed_at",
             "pings",
@@ -359,6 +366,33 @@ def stop_visits(
     )
 
 
+def stop_headways(visits: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Gaps between consecutive visits of a line's vehicles at each stop.
+
+    Visits of one (stop, line) are ordered by arrival, then vehicle; a visit
+    gives a row when the visit before it came from another vehicle.  This is
+    the passage-based headway that the report-based headway mart approximates.
+    """
+    linked = with_previous(
+        visits.select("stop_id", "line_id", "vehicle_id", "arrived_at"),
+        keys=["stop_id", "line_id"],
+        order=["arrived_at", "vehicle_id"],
+        carry={"prev_vehicle_id": "vehicle_id", "prev_arrived_at": "arrived_at"},
+        bucket_s=bucket_s,
+    )
+    return linked.where(
+        F.col("prev_vehicle_id").isNotNull() & (F.col("vehicle_id") != F.col("prev_vehicle_id"))
+    ).select(
+        "stop_id",
+        "line_id",
+        "vehicle_id",
+        "arrived_at",
+        "prev_vehicle_id",
+        "prev_arrived_at",
+        ((F.unix_micros("arrived_at") - F.unix_micros("prev_arrived_at")) / 1e6).alias("headway_s"),
+    )
+
+
 def dwell_profile(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Visits, mean dwell and approximate 90th-percentile dwell per stop and UTC hour of arrival.
 

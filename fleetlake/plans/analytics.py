@@ -123,6 +123,11 @@ def stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stop_visits(analytics.one_position_per_instant(kept), stops, radius_m=50.0)
 
 
+def stop_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passage-based headways: gaps between consecutive visits of a line's vehicles at each stop."""
+    return analytics.stop_headways(stop_visits(spark, tables_dir))
+
+
 def stop_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long vehicles dwell at each stop, per hour: visits, mean and 90th percentile."""
     return analytics.dwell_profile(stop_visits(spark, tables_dir))
