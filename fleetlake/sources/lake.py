@@ -94,25 +94,22 @@ def read_partitioned(
 ) -> DataFrame:
     """Read a date/hour partitioned table, partition values kept as text.
 
+    With a ``data_schema`` the table is read under it (partition columns as
+    strings); without one, partition discovery runs with type inference off.
     With ``start`` and ``end`` (UTC, end excluded) only the partitions of that
     range are listed and read, and rows of ``time_col`` are cut to the range.
     """
-    schema = None
-    if data_schema is not None:
+    if data_schema is None:
+        df = _read_text_partitions(spark, path)
+    else:
         schema = StructType(
             [f for f in data_schema.fields if f.name not in PARTITION_COLUMNS]
             + [StructField(c, StringType(), True) for c in PARTITION_COLUMNS]
         )
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("recursiveFileLookup", "false")
-    df = reader.parquet(path) if schema is not None else _read_text_partitions(spark, path)
+        df = spark.read.option("basePath", path).schema(schema).parquet(path)
     if start is not None and end is not None:
-        wanted = hour_partitions(start, end)
         cond = None
-        for d, h in wanted:
+        for d, h in hour_partitions(start, end):
             c = (F.col("part_date") == d) & (F.col("part_hour") == h)
             cond = c if cond is None else cond | c
         df = df.where(cond if cond is not None else F.lit(False))
