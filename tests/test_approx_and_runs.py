@@ -97,6 +97,7 @@ def test_stationary_runs_on_creeping_and_parked_vehicles(spark):
 
     from fleetlake.operators.analytics import stationary_runs
 
+    # Made-up vehicles for the test: one parked with jitter, one creeping, one crawling then jumping.
     rnd = random.Random(7)
     rows, by_vehicle = [], {}
     base = datetime(2026, 3, 2, 22, 40)
@@ -141,6 +142,7 @@ def test_latest_prediction_before_matches_brute_force(spark):
 
     from fleetlake.operators.predictions import latest_prediction_before
 
+    # Made-up predictions and visits for the test, on a 30 s grid so that ties occur.
     rnd = random.Random(11)
     base = datetime(2026, 3, 2, 9, 0)
     preds, visits = [], []

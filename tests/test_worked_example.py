@@ -16,7 +16,7 @@ SNAPSHOT_SCHEMA = (
     "collected_at timestamp, ingested_at timestamp, msg_offset bigint"
 )
 
-# (vehicle, second or None for an unparseable time, lat, lon, accessible)
+# Made-up pings for the test: (vehicle, second or None for an unparseable time, lat, lon, accessible)
 PINGS = [
     ("A", 0, -23.5500, -46.45, True),  # first ping gives no segment
     ("A", 60, -23.5510, -46.45, True),  # plain segment
