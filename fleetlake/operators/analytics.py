@@ -393,6 +393,19 @@ def stop_headways(visits: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFr
     )
 
 
+def stop_headway_regularity(headways: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation and coefficient of variation of stop headways per stop, line and hour."""
+    return (
+        headways.groupBy("stop_id", "line_id", hour_of(F.col("arrived_at")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("headways"),
+            F.avg("headway_s").alias("mean_s"),
+            F.stddev_samp("headway_s").alias("stddev_s"),
+        )
+        .withColumn("cv", F.when(F.col("mean_s") != 0, F.col("stddev_s") / F.col("mean_s")))
+    )
+
+
 def dwell_profile(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Visits, mean dwell and approximate 90th-percentile dwell per stop and UTC hour of arrival.
 

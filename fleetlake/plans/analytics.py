@@ -128,6 +128,11 @@ def stop_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stop_headways(stop_visits(spark, tables_dir))
 
 
+def stop_headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regularity of service as riders see it: spread of passage headways per stop, line and hour."""
+    return analytics.stop_headway_regularity(stop_headways(spark, tables_dir))
+
+
 def stop_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long vehicles dwell at each stop, per hour: visits, mean and 90th percentile."""
     return analytics.dwell_profile(stop_visits(spark, tables_dir))
