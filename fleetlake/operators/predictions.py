@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import haversine_m
 from fleetlake.functions.time import hour_of
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.snapshots import latest_per_key
@@ -118,71 +117,78 @@ def predicted_instants(responses: DataFrame) -> DataFrame:
     )
 
 
-def prediction_accuracy(
-    responses: DataFrame,
-    pings: DataFrame,
-    radius_m: float = 50.0,
+def earliest_visit_after(
+    predictions: DataFrame,
+    visits: DataFrame,
     horizon_s: int = 7200,
     bucket_s: int = 3600,
 ) -> DataFrame:
-    """Predicted arrival against the first observed passage of the same vehicle.
+    """Each prediction with the first visit of its vehicle to its stop at or after collection.
 
-    A passage is the vehicle's first valid ping within ``radius_m`` of the stop
-    after the prediction was collected and within ``horizon_s``.  Pings and
-    predictions meet on (vehicle, time bucket): each prediction is copied to
-    the buckets its horizon spans, so the join stays an equi-join whatever the
-    size of a vehicle's history.  Predictions without a passage are kept with a
-    null ``observed_at``.
+    A forward as-of join: predictions and visits of one (vehicle, stop) are
+    merged and walked backwards in time, carrying the nearest later visit to
+    each prediction with skew-safe sequence windows, so no pairs are formed.
+    Visits more than ``horizon_s`` after the prediction do not count.
     """
-    preds = predicted_instants(
-        latest_per_key(responses, keys=list(PREDICTION_KEY), order=["ingested_at", "msg_offset"])
-    ).withColumn(
-        "_pid", F.struct("line_id", "collected_at", "stop_id", "vehicle_id", "predicted")
-    )
-    first_bucket = F.floor(F.unix_seconds(F.col("collected_at")) / bucket_s)
-    last_bucket = F.floor((F.unix_seconds(F.col("collected_at")) + horizon_s) / bucket_s)
-    spread = preds.select(
-        "_pid",
-        "vehicle_id",
-        "collected_at",
-        "stop_lat",
-        "stop_lon",
-        F.explode(F.sequence(first_bucket, last_bucket)).alias("_bucket"),
-    )
-    observed = pings.select(
+    from fleetlake.operators.sequence import with_last_marked
+
+    def backwards(ts):
+        # Time read backwards, so "the latest earlier row" becomes "the earliest later row".
+        return F.timestamp_micros(-F.unix_micros(ts))
+
+    preds = predictions.withColumn("_at", backwards(F.col("collected_at"))).withColumn(
+        "_rank", F.lit(1)
+    ).withColumn("_is_visit", F.lit(False))
+    seen = visits.select(
         "vehicle_id",
-        F.col("ts").alias("seen_at"),
-        F.col("lat").alias("seen_lat"),
-        F.col("lon").alias("seen_lon"),
-        F.floor(F.unix_seconds(F.col("ts")) / bucket_s).alias("_bucket"),
+        "stop_id",
+        backwards(F.col("arrived_at")).alias("_at"),
+        F.lit(0).alias("_rank"),
+        F.lit(True).alias("_is_visit"),
+        F.struct(backwards(F.col("arrived_at")).alias("_at"), F.col("arrived_at")).alias("_visit"),
     )
-    passages = (
-        spread.join(observed, ["vehicle_id", "_bucket"])
-        .where(
-            (F.col("seen_at") >= F.col("collected_at"))
-            & (F.unix_seconds(F.col("seen_at")) <= F.unix_seconds(F.col("collected_at")) + horizon_s)
-            & (haversine_m(F.col("stop_lat"), F.col("stop_lon"), F.col("seen_lat"), F.col("seen_lon")) <= radius_m)
-        )
-        .groupBy("_pid")
-        .agg(F.min("seen_at").alias("observed_at"))
+    merged = preds.unionByName(seen, allowMissingColumns=True)
+    carried = with_last_marked(
+        merged,
+        keys=["vehicle_id", "stop_id"],
+        order=["_at", "_rank"],
+        mark="_is_visit",
+        value_col="_visit",
+        out="_next",
+        bucket_s=bucket_s,
     )
+    within = F.unix_seconds(F.col("_next.arrived_at")) - F.unix_seconds(F.col("collected_at")) <= horizon_s
     return (
-        preds.join(passages, "_pid", "left")
-        .select(
-            "line_id",
-            "stop_id",
-            "vehicle_id",
-            "collected_at",
-            "predicted",
-            "predicted_at",
-            "observed_at",
-            (F.unix_seconds(F.col("observed_at")) - F.unix_seconds(F.col("predicted_at")))
-            .cast("double")
-            .alias("error_s"),
-        )
+        carried.where(~F.col("_is_visit"))
+        .withColumn("observed_at", F.when(within, F.col("_next.arrived_at")))
+        .drop("_at", "_rank", "_is_visit", "_visit", "_next")
     )
 
 
+def prediction_accuracy(responses: DataFrame, visits: DataFrame, horizon_s: int = 7200) -> DataFrame:
+    """Predicted arrival against the observed arrival of the same vehicle at the stop.
+
+    The observed arrival is the first visit of the vehicle to the stop at or
+    after the prediction was collected, within ``horizon_s``; predictions
+    without one keep a null ``observed_at``.
+    """
+    preds = predicted_instants(
+        latest_per_key(responses, keys=list(PREDICTION_KEY), order=["ingested_at", "msg_offset"])
+    ).select("line_id", "stop_id", "vehicle_id", "collected_at", "predicted", "predicted_at")
+    matched = earliest_visit_after(preds, visits.select("vehicle_id", "stop_id", "arrived_at"), horizon_s)
+    return matched.select(
+        "line_id",
+        "stop_id",
+        "vehicle_id",
+        "collected_at",
+        "predicted",
+        "predicted_at",
+        "observed_at",
+        (F.unix_seconds(F.col("observed_at")) - F.unix_seconds(F.col("predicted_at")))
+        .cast("double")
+        .alias("error_s"),
+    )
+
 
 def latest_prediction_before(
     visits: DataFrame,

@@ -253,12 +253,10 @@ def prediction_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted arrivals against the first observed passage of the same vehicle at the stop."""
-    valid = pings.kept_pings(
-        _snapshots(spark, tables_dir),
-        analytics.has_position,
+    """Predicted arrivals against the vehicle's first observed visit to the stop after the prediction."""
+    return predictions.prediction_accuracy(
+        _table(spark, tables_dir, "prediction_snapshots"), stop_visits(spark, tables_dir)
     )
-    return predictions.prediction_accuracy(_table(spark, tables_dir, "prediction_snapshots"), valid)
 
 
 def line_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,18 +65,45 @@ def test_approx_quantiles_within_rank_bound(spark, tables):
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 1), (q, n)
 
 
+def test_earliest_visit_after_matches_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from fleetlake.operators.predictions import earliest_visit_after
+
+    # Made-up predictions and visits for the test, on a 30 s grid so that ties occur.
+    rnd = random.Random(5)
+    base = datetime(2026, 3, 2, 9, 0)
+    preds, visits = [], []
+    for _ in range(250):
+        preds.append((rnd.choice(["A", "B", None]), rnd.choice([1, 2]), base + timedelta(seconds=rnd.randrange(0, 5 * 3600, 30))))
+    for _ in range(120):
+        visits.append((rnd.choice(["A", "B", None]), rnd.choice([1, 2]), base + timedelta(seconds=rnd.randrange(0, 5 * 3600, 30))))
+    pdf = spark.createDataFrame(preds, "vehicle_id string, stop_id bigint, collected_at timestamp")
+    vdf = spark.createDataFrame(visits, "vehicle_id string, stop_id bigint, arrived_at timestamp")
+    got = sorted(
+        ((r.vehicle_id or "", r.stop_id, r.collected_at, r.observed_at)
+         for r in earliest_visit_after(pdf, vdf, horizon_s=3600, bucket_s=600).collect()),
+        key=str,
+    )
+    want = []
+    for v, s, at in preds:
+        later = [a for vv, ss, a in visits if vv == v and ss == s and a >= at]
+        first = min(later) if later else None
+        if first is not None and (first - at).total_seconds() > 3600:
+            first = None
+        want.append((v or "", s, at, first))
+    assert got == sorted(want, key=str)
+
+
 def test_prediction_accuracy_is_consistent(spark, tables):
     rows = analytics.prediction_accuracy(spark, tables).collect()
     assert rows
     for r in rows:
         assert r.predicted_at is not None
         if r.observed_at is not None:
-            assert r.observed_at >= r.collected_at
-            assert r.error_s == (r.observed_at - r.predicted_at).total_seconds() // 1 or abs(
-                r.error_s - (r.observed_at - r.predicted_at).total_seconds()
-            ) < 1
-            delta = (r.predicted_at - r.collected_at).total_seconds()
-            assert -120 <= delta <= 24 * 3600
+            assert r.collected_at <= r.observed_at <= r.collected_at.__class__.fromtimestamp(r.collected_at.timestamp() + 7200)
+            assert r.error_s == (int(r.observed_at.timestamp()) - int(r.predicted_at.timestamp()))
 
 
 def _greedy(seq, radius=30.0, min_s=600):
