@@ -110,7 +110,8 @@ def run_bronze(
 
     Like a topic consumer, the job commits the last offset it stored per topic
     partition in a small ledger (``raw_root/_offsets``); a rerun reads only
-    later offsets, so it ingests only what is new.  A topic without new
+    later offsets, so it ingests only what is new.  Offsets written by a run
+    that failed before its commit are skipped as well.  A topic without new
     messages writes nothing.
     """
     at = at or ingestion_instant()
@@ -120,11 +121,16 @@ def run_bronze(
     )
     ledger = f"{raw_root}/_offsets"
     committed = read_stored(spark, ledger)
+    last_commit = None
     if committed is not None:
         last = committed.groupBy("topic", "partition").agg(F.max("last_offset").alias("_last"))
         msgs = msgs.join(F.broadcast(last), ["topic", "partition"], "left").where(
             F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
         ).drop("_last")
+        last_commit = committed.agg(F.max("committed_at")).first()[0]
+    unledgered = _stored_since(spark, raw_root, topic_feeds, last_commit)
+    if unledgered is not None:
+        msgs = msgs.join(unledgered, ["topic", "partition", "offset"], "left_anti")
     msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = msgs.groupBy("topic", "partition").agg(
@@ -163,6 +169,34 @@ def run_bronze(
         msgs.unpersist()
 
 
+def _stored_since(
+    spark: SparkSession, raw_root: str, topic_feeds: Mapping[str, str], since: datetime | None
+) -> DataFrame | None:
+    """Offsets stored by a run that died before committing them to the ledger.
+
+    Only partitions from the hour of the last commit on are read, so a rerun
+    after a failure skips what the failed run already wrote, at the cost of
+    the hours since the last successful run.
+    """
+    parts = []
+    for folder in sorted({*topic_feeds.values(), "_rejected"}):
+        stored = read_stored(spark, f"{raw_root}/{folder}")
+        if stored is None:
+            continue
+        if since is not None:
+            stamp = F.lit(since).cast("timestamp")
+            day, hour = partition_date(stamp), partition_hour(stamp)
+            recent = (F.col("part_date") > day) | ((F.col("part_date") == day) & (F.col("part_hour") >= hour))
+            stored = stored.where(recent & (F.col("ingested_at") > stamp))
+        parts.append(stored.select("topic", "partition", "offset"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
     """Raw layer job over the topic archive: decode, stamp and append each topic's records."""
     use_utc(spark)

@@ -239,3 +239,19 @@ def test_watchlist_text_files(spark, tmp_path):
         ("line_ids.txt", "28953"),
         ("line_ids.txt", "<line>"),
     ]
+
+
+def test_bronze_rerun_after_a_failed_commit_adds_nothing(spark, tables, tmp_path):
+    from fleetlake.plans import layers
+    from fleetlake.sources.tables import table_path
+    from fleetlake.sources.topics import TopicSource
+
+    source = TopicSource(table_path=table_path(tables, "feed_messages"))
+    root = tmp_path / "raw"
+    layers.run_bronze(spark, source, str(root))
+    stored = spark.read.parquet(str(root / "positions")).count()
+    # Simulate a run that wrote its data but died before committing its offsets.
+    (root / "_offsets").rename(tmp_path / "lost_ledger")
+    again = layers.run_bronze(spark, source, str(root)).collect()
+    assert again == []
+    assert spark.read.parquet(str(root / "positions")).count() == stored
