@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from fleetlake.config import fresh_dir, use_utc
+from fleetlake.config import fresh_dir, shared_dir, use_utc
 from fleetlake.functions.geo import REGION, BoundingBox
 from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.operators import marts, pings
@@ -39,6 +39,7 @@ from fleetlake.sources.lake import (
     append_partitioned,
     ingestion_instant,
     publish_mart,
+    path_exists,
     read_stored,
 )
 from fleetlake.sources.tables import read_table, table_path
@@ -131,7 +132,9 @@ def run_bronze(
     unledgered = _stored_since(spark, raw_root, topic_feeds, last_commit)
     if unledgered is not None:
         msgs = msgs.join(unledgered, ["topic", "partition", "offset"], "left_anti")
-    msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed, not cached: recomputing after a write would see its offsets as stored.
+    shared_dir(spark)
+    msgs = msgs.checkpoint()
     try:
         counts = msgs.groupBy("topic", "partition").agg(
             F.count(F.lit(1)).alias("messages"),
@@ -422,34 +425,45 @@ def responses_as_snapshots(responses: DataFrame, at: datetime) -> DataFrame:
 def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: datetime | None = None) -> dict[str, int]:
     """One batch call from raw fleet responses to marts, writing every layer.
 
-    Raw: whole responses with their request key, by ingestion date and hour;
-    rejected ones apart with their reason.  Clean: line snapshots merged by
-    key.  Marts: the six marts recomputed from the clean table.
+    Raw: whole responses with their request key, by ingestion date and hour,
+    each response once however often the call is repeated; rejected ones
+    apart with their reason.  Clean: line snapshots merged by key.  Marts: the
+    six marts recomputed from the clean table.  The counts describe this call.
     """
     at = at or ingestion_instant()
     stamp = F.lit(at).cast("timestamp")
     positions = responses.where(F.col("feed") == "positions")
+    landed = read_stored(spark, f"{lake_root}/raw/responses")
+    if landed is not None:
+        # A rerun lands only responses not stored before (ids are unique; one column is read).
+        positions = positions.join(landed.select("response_id").distinct(), "response_id", "left_anti")
     judged = resp.screen(positions).drop("_body").withColumn("ingested_at", stamp).withColumn(
         "part_date", partition_date(stamp)
     ).withColumn("part_hour", partition_hour(stamp))
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed, not cached: recomputing after the append would see the new rows as stored.
+    shared_dir(spark)
+    judged = judged.checkpoint()
     try:
         append_partitioned(judged.drop("accepted", "reason"), f"{lake_root}/raw/responses")
         append_partitioned(judged.where(~F.col("accepted")), f"{lake_root}/raw/rejected")
         counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("ok")).first()
-        run_partition = (F.col("part_date") == partition_date(stamp)) & (F.col("part_hour") == partition_hour(stamp))
-        stored_raw = spark.read.option("basePath", f"{lake_root}/raw/responses").parquet(f"{lake_root}/raw/responses")
-        snaps = responses_as_snapshots(stored_raw.where(run_partition & (F.col("ingested_at") == stamp)), at)
         clean_path = f"{lake_root}/clean/positions"
-        merge_into_clean(
-            spark,
-            clean_positions(snaps, order=("ingested_at", "msg_offset", "element_index")),
-            clean_path,
-            CLEAN_POSITIONS_SCHEMA,
-        )
+        if path_exists(spark, f"{lake_root}/raw/responses"):
+            run_partition = (F.col("part_date") == partition_date(stamp)) & (F.col("part_hour") == partition_hour(stamp))
+            stored_raw = spark.read.option("basePath", f"{lake_root}/raw/responses").parquet(f"{lake_root}/raw/responses")
+            snaps = responses_as_snapshots(stored_raw.where(run_partition & (F.col("ingested_at") == stamp)), at)
+            merge_into_clean(
+                spark,
+                clean_positions(snaps, order=("ingested_at", "msg_offset", "element_index")),
+                clean_path,
+                CLEAN_POSITIONS_SCHEMA,
+            )
     finally:
         judged.unpersist()
-    clean = as_snapshots(read_clean(spark, clean_path, CLEAN_POSITIONS_SCHEMA))
+    if path_exists(spark, clean_path):
+        clean = as_snapshots(read_clean(spark, clean_path, CLEAN_POSITIONS_SCHEMA))
+    else:
+        clean = as_snapshots(spark.createDataFrame([], CLEAN_POSITIONS_SCHEMA))
     result = {"responses": int(counts["n"]), "accepted": int(counts["ok"]), "line_snapshots": clean.count()}
     result.update(ping_counts(clean))
     result.update(refresh_marts(spark, clean, f"{lake_root}/gold"))

@@ -74,3 +74,15 @@ def test_lake_refresh_counts_match_reference_sql(spark, tables, tmp_path):
     assert_same_rows(actual, expected)
     rejected = spark.read.parquet(str(tmp_path / "lake" / "raw" / "rejected"))
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_lake_refresh_twice_lands_each_response_once(spark, small_tables, tmp_path):
+    root = str(tmp_path / "lake")
+    responses = read_table(spark, small_tables, "api_responses")
+    first = layers.run_lake(spark, responses, root)
+    landed = spark.read.parquet(f"{root}/raw/responses").count()
+    second = layers.run_lake(spark, responses, root)
+    assert spark.read.parquet(f"{root}/raw/responses").count() == landed
+    assert second["responses"] == 0 and second["accepted"] == 0
+    for mart in ("region_positions", "headway", "line_speed"):
+        assert second[mart] == first[mart]
