@@ -118,11 +118,12 @@ def valid_kept_pings(snapshots: DataFrame) -> DataFrame:
     return kept_pings(snapshots)
 
 
-def count_stages(snapshots: DataFrame, box: BoundingBox = REGION) -> DataFrame:
-    """One row: records, pings, valid pings and region pings, counted in one pass.
+def stage_count_columns(box: BoundingBox = REGION) -> list[Column]:
+    """Aggregates counting records, pings, valid pings and region pings of snapshot rows.
 
     Pings are counted inside each record's array with higher-order functions,
-    so nothing is exploded or shuffled before the final sum.
+    so nothing is exploded; the same aggregates serve a query and a job's
+    ``observe`` metrics.
     """
     vs = F.coalesce(F.col("vs"), F.array())
 
@@ -132,9 +133,14 @@ def count_stages(snapshots: DataFrame, box: BoundingBox = REGION) -> DataFrame:
     def in_box(v: Column) -> Column:
         return timed(v) & F.coalesce(box.contains(v["py"], v["px"]), F.lit(False))
 
-    return snapshots.agg(
+    return [
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.size(vs)), F.lit(0)).cast("bigint").alias("pings"),
         F.coalesce(F.sum(F.size(F.filter(vs, timed))), F.lit(0)).cast("bigint").alias("valid_pings"),
         F.coalesce(F.sum(F.size(F.filter(vs, in_box))), F.lit(0)).cast("bigint").alias("region_pings"),
-    )
+    ]
+
+
+def count_stages(snapshots: DataFrame, box: BoundingBox = REGION) -> DataFrame:
+    """One row: records, pings, valid pings and region pings, counted in one pass."""
+    return snapshots.agg(*stage_count_columns(box))

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -343,25 +343,25 @@ def as_snapshots(clean: DataFrame) -> DataFrame:
     )
 
 
-def ping_counts(snapshots: DataFrame, box: BoundingBox = REGION) -> dict[str, int]:
-    """Pings, valid pings and region pings of the snapshots, counted in one pass."""
-    row = pings.count_stages(snapshots, box).first()
-    return {k: int(row[k]) for k in ("pings", "valid_pings", "region_pings")}
-
-
 def refresh_marts(
     spark: SparkSession,
     snapshots: DataFrame,
     gold_root: str,
     box: BoundingBox = REGION,
     window_s: int = 300,
+    counts: dict[str, int] | None = None,
 ) -> dict[str, int]:
     """Recompute the six marts from the snapshots and publish each as a new version.
 
     The region pings and the segments feed several marts, so they are persisted
-    for the run and released after it.  Returns the row count of each mart.
+    for the run and released after it.  Pings before and after the region
+    filter are counted with ``observe`` during the same scan (no extra pass),
+    logged and, when ``counts`` is given, stored in it.  Returns the row count
+    of each mart.
     """
-    region = pings.region_pings(snapshots, box).persist(StorageLevel.MEMORY_AND_DISK)
+    observed = Observation("pings")
+    scanned = snapshots.observe(observed, *pings.stage_count_columns(box))
+    region = pings.region_pings(scanned, box).persist(StorageLevel.MEMORY_AND_DISK)
     segs = marts.segments(region).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = {
@@ -375,6 +375,10 @@ def refresh_marts(
         rows = {}
         for name, df in outputs.items():
             rows[name] = publish_mart(spark, df, gold_root, name).count()
+        stages = {k: int(v) for k, v in observed.get.items()}
+        log.info("pings %(pings)d, valid %(valid_pings)d, in region %(region_pings)d", stages)
+        if counts is not None:
+            counts.update(stages)
         return rows
     finally:
         segs.unpersist()
@@ -389,8 +393,6 @@ def gold_marts_refresh(spark: SparkSession, tables_dir: str, gold_root: str | No
     """Analytic layer job: the six marts from the fleet snapshots, each replaced by a new version."""
     use_utc(spark)
     snaps = read_table(spark, tables_dir, "position_snapshots")
-    before = ping_counts(snaps)
-    log.info("pings %(pings)d, valid %(valid_pings)d, in region %(region_pings)d", before)
     rows = refresh_marts(spark, snaps, gold_root or fresh_dir(spark, "gold"))
     return _counts_frame(spark, "mart", rows)
 
@@ -464,9 +466,12 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
         clean = as_snapshots(read_clean(spark, clean_path, CLEAN_POSITIONS_SCHEMA))
     else:
         clean = as_snapshots(spark.createDataFrame([], CLEAN_POSITIONS_SCHEMA))
-    result = {"responses": int(counts["n"]), "accepted": int(counts["ok"]), "line_snapshots": clean.count()}
-    result.update(ping_counts(clean))
-    result.update(refresh_marts(spark, clean, f"{lake_root}/gold"))
+    result = {"responses": int(counts["n"]), "accepted": int(counts["ok"])}
+    stages: dict[str, int] = {}
+    marts_rows = refresh_marts(spark, clean, f"{lake_root}/gold", counts=stages)
+    result["line_snapshots"] = stages["records"]
+    result.update({k: stages[k] for k in ("pings", "valid_pings", "region_pings")})
+    result.update(marts_rows)
     return result
 
 
