@@ -75,3 +75,30 @@ def test_tuning_sizes_partitions_from_input(spark, tables):
         assert tune_for_input(spark, 1) == 2 * spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_snapshot_dedup_trims_and_limits_before_the_shuffle(spark, tables):
+    snaps = read_table(spark, tables, "position_snapshots")
+    plan = _plan(pings.region_pings(snaps))
+    lines = plan.splitlines()
+    exchange = next(i for i, l in enumerate(lines) if "Exchange hashpartitioning(cl" in l)
+    below = "\n".join(lines[exchange:])
+    assert "WindowGroupLimit" in below and "Partial" in below
+    assert "filter(" in below  # the vehicle array is trimmed on the map side
+
+
+def test_one_hot_key_is_spread_over_many_tasks(spark):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from fleetlake.operators.sequence import with_previous
+
+    base = datetime(2026, 3, 2, 0, 0)
+    # Made-up reports: one key holds 90% of the rows over ten hours.
+    rows = [("hot" if i % 10 else f"k{i}", base + timedelta(seconds=7 * i), float(i)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    linked = with_previous(df, ["k"], ["ts"], {"prev_v": "v"}, bucket_s=3600)
+    tasks = linked.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
+    assert linked.where("k = 'hot' AND prev_v IS NULL").count() == 1
