@@ -210,7 +210,7 @@ def ping_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None =
     reason) are written to separate folders, ``good`` and ``quarantine``,
     under ``out_root``; the result is both folders read back.
     """
-    good, bad = quarantine_split(spark, tables_dir)
+    good, bad = _quarantine_split(spark, tables_dir)
     root = out_root or fresh_dir(spark, "ping-quarantine")
     good.write.mode("append").parquet(f"{root}/good")
     bad.write.mode("append").parquet(f"{root}/quarantine")
@@ -269,7 +269,7 @@ def line_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions.punctuality(matched)
 
 
-def quarantine_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _quarantine_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Good raw pings (with their parsed time) and quarantined ones (with a reason)."""
     raw = pings.explode_pings(_snapshots(spark, tables_dir)).withColumn(
         "reason", analytics.quarantine_reason()
