@@ -7,9 +7,19 @@ from fleetlake.functions.geo import (
     grid_cell,
     haversine_m,
 )
+from fleetlake.functions.json import (
+    decode_json,
+    flatten_struct,
+    infer_schema,
+    is_json_object,
+    json_text,
+    parse_variant,
+)
 from fleetlake.functions.time import (
     elapsed_seconds,
     epoch_seconds,
+    exact_seconds,
+    hour_of,
     local_naive_to_utc,
     parse_event_time,
     partition_date,
@@ -22,8 +32,16 @@ __all__ = [
     "BoundingBox",
     "grid_cell",
     "haversine_m",
+    "decode_json",
+    "flatten_struct",
+    "infer_schema",
+    "is_json_object",
+    "json_text",
+    "parse_variant",
     "elapsed_seconds",
     "epoch_seconds",
+    "exact_seconds",
+    "hour_of",
     "local_naive_to_utc",
     "parse_event_time",
     "partition_date",
