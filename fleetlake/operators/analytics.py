@@ -393,6 +393,25 @@ def stop_headways(visits: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFr
     )
 
 
+def service_gaps(pings: DataFrame, min_gap_s: float = 900.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Stretches longer than ``min_gap_s`` in which a line had no report at all.
+
+    Each line's reports are ordered by time; a gap row links two consecutive
+    reports more than ``min_gap_s`` apart, whichever vehicles sent them.
+    """
+    linked = with_previous(
+        pings.select("ts", *LINE).distinct(),
+        keys=LINE,
+        order=["ts"],
+        carry={"gap_start": "ts"},
+        bucket_s=bucket_s,
+    )
+    gap = exact_seconds(F.col("ts"), F.col("gap_start"))
+    return linked.where(F.col("gap_start").isNotNull() & (gap > min_gap_s)).select(
+        *LINE, "gap_start", F.col("ts").alias("gap_end"), gap.alias("gap_s")
+    )
+
+
 def stop_headway_regularity(headways: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and coefficient of variation of stop headways per stop, line and hour."""
     return (

@@ -116,6 +116,11 @@ def nearest_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.nearest_stop(_region(spark, tables_dir), stops, radius_m=50.0)
 
 
+def service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than 15 minutes in which a line had no report inside the region."""
+    return analytics.service_gaps(_region(spark, tables_dir), min_gap_s=900.0)
+
+
 def stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's visits to catalogued stops: arrival, departure, pings and dwell time."""
     kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)
