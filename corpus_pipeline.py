@@ -14,9 +14,6 @@ from fleetlake.llm.queries import tokenizer_file
 from fleetlake.llm.storage import stored
 from fleetlake.sources.tables import read_table
 
-#: A document whose main language makes up less than this is in no language worth training on.
-LEAST_LANGUAGE_SHARE = 0.4
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the co-trained quality classifiers reject."""
@@ -25,8 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language."""
-    found = language.identify_languages(docs, language.train_profiles(docs))
-    return found.where((found.lang_pred != language.UNKNOWN) & (found.score >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+    return language.keep_identified(docs, language.train_profiles(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -138,3 +138,10 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray]) -> D
             yield pa.RecordBatch.from_arrays([*b.columns, *columns], names=schema.names)
 
     return docs.mapInArrow(identified, schema)
+
+
+def keep_identified(docs: DataFrame, profiles: Mapping[str, np.ndarray], least_share: float = 0.4) -> DataFrame:
+    """The documents with a main language of at least ``least_share``, with their own columns."""
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    found = identify_languages(whole, profiles)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")

@@ -185,4 +185,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Dat
     """The documents whose quality score reaches ``threshold``, with their own columns."""
     viewed = stored(with_views(docs.select("doc_id", "text", "lang", "source")).drop("text"), "quality-views")
     model = co_train(viewed, labels)
-    return with_views(docs).where(model.scores()["score"] >= threshold).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    return with_views(whole).where(model.scores()["score"] >= threshold).select("row.*")
