@@ -136,9 +136,12 @@ def fingerprint_stability(docs: DataFrame, replaced: int = 4) -> DataFrame:
     members = lexicon(docs)
     order = following_ids(docs)
     needs = order.select(F.col("next_key").alias("key"), F.col("key").alias("for_key"), F.floor(F.col("chars") / replaced).alias("need"))
-    own = docs.withColumn("parts", fingerprint(F.col("text"), members)).join(needs, "key")
+    own = docs.withColumn("parts", fingerprint(F.col("text"), members))
+    # ``following`` keeps all columns of ``own``, so that the texts are shuffled once for both joins
+    start = F.expr("substring(text, 1, cast(need as int))").alias("start")
     following = (
-        own.select(F.col("for_key").alias("key"), F.struct(F.expr("substring(text, 1, cast(need as int))").alias("start"), "parts").alias("next"))
+        own.join(needs, "key")
+        .select(F.col("for_key").alias("key"), F.struct(start, "parts", "n_chars", "doc_id").alias("next"))
         .groupBy("key")
         .agg(F.min("next").alias("next"))
     )
