@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from fleetlake.functions.geo import EARTH_RADIUS_M, BoundingBox, grid_cell, have
 from fleetlake.functions.time import exact_seconds, hour_of, parse_event_time
 from fleetlake.operators.joins import broadcast_if_small, within_distance
 from fleetlake.operators.marts import LINE
+from fleetlake.operators.predictions import LOCAL_OFFSET_HOURS
 from fleetlake.operators.sequence import DEFAULT_BUCKET_S, with_last_marked, with_previous
 
 # Line ids of the two directions of one route differ by this much.
@@ -311,31 +312,39 @@ def nearest_stop(pings: DataFrame, stops: DataFrame, radius_m: float = 50.0) ->
     )
 
 
-def nearest_stop_of_every_ping(pings: DataFrame, stops: DataFrame, radius_m: float = 50.0) -> DataFrame:
-    """Each ping (one per vehicle and instant) with its nearest stop within ``radius_m``, or null."""
+def nearest_stop_of_every_ping(
+    pings: DataFrame, stops: DataFrame, radius_m: float = 50.0, order: Sequence[str] = ("ts",)
+) -> DataFrame:
+    """Each ping (one per vehicle and ``order`` values) with its nearest stop within ``radius_m``, or null."""
     sites = stops.select(
         F.col("cp").alias("stop_id"), F.col("py").alias("site_lat"), F.col("px").alias("site_lon")
     )
-    pairs = within_distance(pings.select("vehicle_id", "ts", "lat", "lon", "line_id"), sites, radius_m, how="left")
+    pairs = within_distance(pings.select(*dict.fromkeys(["vehicle_id", *order, "lat", "lon", "line_id"])), sites, radius_m, how="left")
     candidate = F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "stop_id"))
-    return pairs.groupBy("vehicle_id", "ts").agg(
-        F.min(candidate).alias("_best"), F.any_value("line_id").alias("line_id")
-    ).select("vehicle_id", "ts", "line_id", F.col("_best.stop_id").alias("stop_id"))
+    placed = pairs.groupBy("vehicle_id", *order).agg(F.min(candidate).alias("_best"), F.any_value("line_id").alias("_line"))
+    return placed.select(
+        "vehicle_id", *[c for c in order if c != "line_id"], F.col("_line").alias("line_id"), F.col("_best.stop_id").alias("stop_id")
+    )
 
 
 def stop_visits(
-    pings: DataFrame, stops: DataFrame, radius_m: float = 50.0, bucket_s: int = DEFAULT_BUCKET_S
+    pings: DataFrame,
+    stops: DataFrame,
+    radius_m: float = 50.0,
+    bucket_s: int = DEFAULT_BUCKET_S,
+    order: Sequence[str] = ("ts",),
 ) -> DataFrame:
     """Visits of vehicles to stops, with arrival, departure and dwell time.
 
     A visit is a maximal run of a vehicle's consecutive pings whose nearest
     stop within ``radius_m`` is the same stop; any other ping (another stop or
-    none) ends it.  ``line_id`` is the line of the arrival ping.  ``pings``
-    holds one row per (vehicle_id, ts) with its line.
+    none) ends it.  ``line_id`` is the line of the arrival ping.  A vehicle's
+    pings are consecutive in ``order``, which starts with ``ts``.
     """
-    placed = nearest_stop_of_every_ping(pings, stops, radius_m)
+    order = list(order)
+    placed = nearest_stop_of_every_ping(pings, stops, radius_m, order).withColumn("_at", F.struct(*order))
     linked = with_previous(
-        placed, keys=["vehicle_id"], order=["ts"], carry={"_prev_stop": "stop_id", "_prev_ts": "ts"}, bucket_s=bucket_s
+        placed, keys=["vehicle_id"], order=order, carry={"_prev_stop": "stop_id", "_prev_ts": "ts"}, bucket_s=bucket_s
     )
     starts = linked.withColumn(
         "_start",
@@ -343,7 +352,7 @@ def stop_visits(
         & (F.col("_prev_ts").isNull() | ~F.col("stop_id").eqNullSafe(F.col("_prev_stop"))),
     )
     labelled = with_last_marked(
-        starts, keys=["vehicle_id"], order=["ts"], mark="_start", value_col="ts", out="_visit", bucket_s=bucket_s
+        starts, keys=["vehicle_id"], order=order, mark="_start", value_col="_at", out="_visit", bucket_s=bucket_s
     )
     return (
         labelled.where(F.col("stop_id").isNotNull())
@@ -352,7 +361,7 @@ def stop_visits(
             F.min("ts").alias("arrived_at"),
             F.max("ts").alias("departed_at"),
             F.count(F.lit(1)).alias("pings"),
-            F.min_by("line_id", "ts").alias("line_id"),
+            F.min_by("line_id", "_at").alias("line_id"),
         )
         .select(
             "vehicle_id",
@@ -393,6 +402,42 @@ def stop_headways(visits: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFr
     )
 
 
+def expected_wait(gap: Column) -> Column:
+    """Mean wait of riders who arrive at random: squared gaps over twice the gaps, null without any."""
+    return F.try_divide(F.sum(gap * gap), 2 * F.sum(gap))
+
+
+def scheduled_wait(timetable: DataFrame) -> DataFrame:
+    """Expected wait per line, stop, day type and local hour of the later departure."""
+    w = Window.partitionBy("cl", "cp", "day_type").orderBy("dep_min")  # one day of one line at one stop
+    gaps = timetable.withColumn("gap", (F.col("dep_min") - F.lag("dep_min").over(w)).cast("double") * 60)
+    return (
+        gaps.where("gap is not null")
+        .groupBy("cl", "cp", "day_type", F.floor(F.col("dep_min") / 60).alias("local_hour"))
+        .agg(expected_wait(F.col("gap")).alias("scheduled_wait_s"))
+    )
+
+
+def excess_wait(headways: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Riders' expected wait per line, stop and hour, against what the timetable promises."""
+    hour = hour_of(F.col("arrived_at"))
+    observed = (
+        headways.where("line_id is not null")
+        .groupBy("line_id", "stop_id", hour.alias("hour"))
+        .agg(F.count("*").alias("gaps"), expected_wait(F.col("headway_s")).alias("wait_s"))
+    )
+    local = F.unix_seconds("hour") + LOCAL_OFFSET_HOURS * 3600
+    weekday = F.pmod(F.floor(local / 86400) + 3, F.lit(7))  # 0 is Monday
+    observed = observed.withColumn("local_hour", F.floor(F.pmod(local, F.lit(86400)) / 3600)).withColumn(
+        "day_type", F.when(weekday == 5, "saturday").when(weekday == 6, "sunday").otherwise("weekday")
+    )
+    planned = scheduled_wait(timetable).withColumnsRenamed({"cl": "line_id", "cp": "stop_id"})
+    return observed.join(planned, ["line_id", "stop_id", "day_type", "local_hour"], "left").select(
+        "line_id", "stop_id", "hour", "gaps", "wait_s", "scheduled_wait_s",
+        (F.col("wait_s") - F.col("scheduled_wait_s")).alias("excess_s"),
+    )
+
+
 def service_gaps(pings: DataFrame, min_gap_s: float = 900.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Stretches longer than ``min_gap_s`` in which a line had no report at all.
 
@@ -498,15 +543,6 @@ def replay_audit(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def fleet_count_mismatch(kept: DataFrame) -> DataFrame:
-    """Kept line snapshots whose reported vehicle count is null or differs from the list."""
-    listed = F.coalesce(F.size("vs"), F.lit(0)).cast("int")
-    return (
-        kept.select("cl", "collected_at", "qv", listed.alias("listed"))
-        .where(F.col("qv").isNull() | (F.col("qv") != F.col("listed")))
-    )
-
-
 def report_lag(pings: DataFrame, stale_s: float = 600.0) -> DataFrame:
     """Age of reports at collection per line id and UTC hour of collection."""
     lag = exact_seconds(F.col("collected_at"), F.col("ts"))

@@ -77,7 +77,7 @@ def kept_pings(
     if vehicle_filter is None:
         slim = snapshots.select("cl", "collected_at", "ingested_at", "msg_offset", "c", "sl", "lt0", "lt1", "vs")
     else:
-        has = F.coalesce(F.size(vs), F.lit(0)) > 0
+        has = F.coalesce(F.array_size(vs), F.lit(0)) > 0
         slim = snapshots.select(
             "cl",
             "collected_at",
@@ -135,9 +135,9 @@ def stage_count_columns(box: BoundingBox = REGION) -> list[Column]:
 
     return [
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.size(vs)), F.lit(0)).cast("bigint").alias("pings"),
-        F.coalesce(F.sum(F.size(F.filter(vs, timed))), F.lit(0)).cast("bigint").alias("valid_pings"),
-        F.coalesce(F.sum(F.size(F.filter(vs, in_box))), F.lit(0)).cast("bigint").alias("region_pings"),
+        F.coalesce(F.sum(F.array_size(vs)), F.lit(0)).cast("bigint").alias("pings"),
+        F.coalesce(F.sum(F.array_size(F.filter(vs, timed))), F.lit(0)).cast("bigint").alias("valid_pings"),
+        F.coalesce(F.sum(F.array_size(F.filter(vs, in_box))), F.lit(0)).cast("bigint").alias("region_pings"),
     ]
 
 

@@ -120,7 +120,7 @@ def predicted_instants(responses: DataFrame) -> DataFrame:
 def earliest_visit_after(
     predictions: DataFrame,
     visits: DataFrame,
-    horizon_s: int = 7200,
+    horizon_s: int | None = None,
     bucket_s: int = 3600,
 ) -> DataFrame:
     """Each prediction with the first visit of its vehicle to its stop at or after collection.
@@ -128,7 +128,7 @@ def earliest_visit_after(
     A forward as-of join: predictions and visits of one (vehicle, stop) are
     merged and walked backwards in time, carrying the nearest later visit to
     each prediction with skew-safe sequence windows, so no pairs are formed.
-    Visits more than ``horizon_s`` after the prediction do not count.
+    With ``horizon_s``, visits later than that after the prediction do not count.
     """
     from fleetlake.operators.sequence import with_last_marked
 
@@ -157,7 +157,9 @@ def earliest_visit_after(
         out="_next",
         bucket_s=bucket_s,
     )
-    within = F.unix_seconds(F.col("_next.arrived_at")) - F.unix_seconds(F.col("collected_at")) <= horizon_s
+    within = F.lit(True)
+    if horizon_s is not None:
+        within = F.unix_seconds(F.col("_next.arrived_at")) - F.unix_seconds(F.col("collected_at")) <= horizon_s
     return (
         carried.where(~F.col("_is_visit"))
         .withColumn("observed_at", F.when(within, F.col("_next.arrived_at")))
@@ -165,17 +167,17 @@ def earliest_visit_after(
     )
 
 
-def prediction_accuracy(responses: DataFrame, visits: DataFrame, horizon_s: int = 7200) -> DataFrame:
+def prediction_accuracy(responses: DataFrame, visits: DataFrame) -> DataFrame:
     """Predicted arrival against the observed arrival of the same vehicle at the stop.
 
     The observed arrival is the first visit of the vehicle to the stop at or
-    after the prediction was collected, within ``horizon_s``; predictions
-    without one keep a null ``observed_at``.
+    after the prediction was collected, however late; predictions without one keep
+    a null ``observed_at``.
     """
     preds = predicted_instants(
         latest_per_key(responses, keys=list(PREDICTION_KEY), order=["ingested_at", "msg_offset"])
     ).select("line_id", "stop_id", "vehicle_id", "collected_at", "predicted", "predicted_at")
-    matched = earliest_visit_after(preds, visits.select("vehicle_id", "stop_id", "arrived_at"), horizon_s)
+    matched = earliest_visit_after(preds, visits.select("vehicle_id", "stop_id", "arrived_at"))
     return matched.select(
         "line_id",
         "stop_id",
@@ -193,7 +195,7 @@ def prediction_accuracy(responses: DataFrame, visits: DataFrame, horizon_s: int
 def latest_prediction_before(
     visits: DataFrame,
     predictions: DataFrame,
-    max_age_s: int = 1800,
+    max_age_s: int | None = None,
     bucket_s: int = 3600,
 ) -> DataFrame:
     """Each stop visit with the latest prediction made for its vehicle and stop before arrival.
@@ -201,8 +203,8 @@ def latest_prediction_before(
     An as-of join: visits and predictions of one (vehicle, stop) are merged in
     time order and the latest prediction is carried forward to each visit with
     skew-safe sequence windows, so no pairs are formed.  A prediction collected
-    at the arrival instant counts as earlier; one older than ``max_age_s`` does
-    not count.
+    at the arrival instant counts as earlier; with ``max_age_s``, one older than that
+    does not count.
     """
     from fleetlake.operators.sequence import with_last_marked
 
@@ -237,7 +239,9 @@ def latest_prediction_before(
         out="_latest",
         bucket_s=bucket_s,
     )
-    fresh = F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(F.col("_latest.predicted_from")) <= max_age_s
+    fresh = F.lit(True)
+    if max_age_s is not None:
+        fresh = F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(F.col("_latest.predicted_from")) <= max_age_s
     return carried.where(~F.col("_is_prediction")).select(
         "vehicle_id",
         "stop_id",
@@ -260,6 +264,7 @@ def punctuality(matched: DataFrame, tolerance_s: int = 300) -> DataFrame:
             F.count(F.lit(1)).alias("visits"),
             F.count_if(F.abs(F.col("_error")) <= tolerance_s).alias("on_time"),
             F.avg(F.abs(F.col("_error"))).alias("mean_abs_error_s"),
+            F.avg(F.unix_seconds("arrived_at") - F.unix_seconds("predicted_from")).alias("mean_prediction_age_s"),
         )
         .withColumn("on_time_share", F.col("on_time") / F.col("visits"))
     )

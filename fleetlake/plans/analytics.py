@@ -138,6 +138,17 @@ def stop_headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stop_headway_regularity(stop_headways(spark, tables_dir))
 
 
+def excess_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Riders' expected wait per stop, line and hour, against the wait the timetable promises.
+
+    Observed passages are those inside the region.
+    """
+    region = _region(spark, tables_dir).where("vehicle_id is not null")
+    stops = _table(spark, tables_dir, "stop_catalog")
+    visits = analytics.stop_visits(region, stops, radius_m=50.0, order=["ts", "lat", "lon", *marts.LINE])
+    return analytics.excess_wait(analytics.stop_headways(visits), _table(spark, tables_dir, "timetable"))
+
+
 def stop_dwell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long vehicles dwell at each stop, per hour: visits, mean and 90th percentile."""
     return analytics.dwell_profile(stop_visits(spark, tables_dir))
@@ -192,7 +203,7 @@ def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept line snapshots whose reported vehicle count differs from the listed vehicles."""
     snaps = _snapshots(spark, tables_dir).select(
-        "cl", "collected_at", "ingested_at", "msg_offset", "qv", F.size("vs").alias("_n")
+        "cl", "collected_at", "ingested_at", "msg_offset", "qv", F.array_size("vs").alias("_n")
     )
     kept = keep_latest(snaps)
     return kept.select(

@@ -125,7 +125,7 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_routing(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Read all feed topics in one scan and land each message in its feed's folder."""
-    msgs = _topic_source(spark, tables_dir).read(spark)
+    msgs = _topic_source(spark, tables_dir).read(spark, list(ROUTES))
     routed = topics.route(msgs, ROUTES)
     out = out_root or fresh_dir(spark, "topic-routing")
     routed.write.mode("append").partitionBy("feed").parquet(out)
@@ -148,10 +148,12 @@ def message_encode(spark: SparkSession, tables_dir: str, sink: topics.TopicSink
 def silver_lines(messages: DataFrame) -> DataFrame:
     """Line catalogue entries decoded from topic messages, latest per line id."""
     schema = topics.record_schema("transit.lines")
-    decoded = topics.decode_messages(messages, schema).where(
-        F.col("ok") & F.col("cl").isNotNull()
-    )
-    decoded = decoded.withColumn("collected_at", local_naive_to_utc(F.col("data_coleta")))
+    return latest_lines(topics.decode_messages(messages, schema).where("ok"))
+
+
+def latest_lines(decoded: DataFrame) -> DataFrame:
+    """The latest entry per line id among decoded catalogue records."""
+    decoded = decoded.where("cl is not null").withColumn("collected_at", local_naive_to_utc(F.col("data_coleta")))
     kept = latest_per_key(decoded, keys=["cl"], order=["collected_at", "offset"])
     return kept.select("cl", "lc", "lt", "sl", "tl", "tp", "ts", "collected_at")
 
@@ -162,7 +164,11 @@ def refresh_line_catalog(spark: SparkSession, messages: DataFrame, table_root: s
     The newest entry per line id wins, stored or new; rerunning with the same
     messages publishes the same rows.
     """
-    new = silver_lines(messages)
+    return merge_line_catalog(spark, silver_lines(messages), table_root)
+
+
+def merge_line_catalog(spark: SparkSession, new: DataFrame, table_root: str) -> DataFrame:
+    """Merge catalogue entries into the stored catalogue and publish a new version."""
     stored = read_latest(spark, table_root)
     merged = new if stored is None else latest_per_key(
         new.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0))),

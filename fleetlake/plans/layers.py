@@ -37,10 +37,13 @@ from fleetlake.sources import topics
 from fleetlake.sources.lake import (
     PARTITION_COLUMNS,
     append_partitioned,
+    commit_merge,
+    in_partitions,
     ingestion_instant,
     publish_mart,
     path_exists,
     read_stored,
+    since_last_commit,
 )
 from fleetlake.sources.tables import read_table, table_path
 
@@ -97,7 +100,7 @@ def append_stamped(df: DataFrame, path: str, at: datetime) -> bool:
 
 def run_bronze(
     spark: SparkSession,
-    source: topics.TopicSource,
+    source: topics.TopicSource | topics.LandedMessages,
     raw_root: str,
     at: datetime | None = None,
     topic_feeds: Mapping[str, str] = TOPIC_FEEDS,
@@ -267,14 +270,14 @@ def merge_into_clean(
     """
     stored = read_stored(spark, clean_path, schema)
     if stored is not None:
+        # Used for the list of hours and for the merge; computed once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         touched = [tuple(r) for r in batch.select(*PARTITION_COLUMNS).distinct().collect()]
-        if not touched:
-            return False
-        cond = None
-        for d, h in touched:
-            c = (F.col("part_date") == d) & (F.col("part_hour") == h)
-            cond = c if cond is None else cond | c
-        batch = merge_by_key(batch, stored.where(cond).select(*keys), keys)
+        new = merge_by_key(batch, stored.where(in_partitions(touched)).select(*keys), keys)
+        try:
+            return bool(touched) and append_partitioned(new.select(*[f.name for f in schema.fields]), clean_path)
+        finally:
+            batch.unpersist()
     return append_partitioned(batch.select(*[f.name for f in schema.fields]), clean_path)
 
 
@@ -429,8 +432,10 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
 
     Raw: whole responses with their request key, by ingestion date and hour,
     each response once however often the call is repeated; rejected ones
-    apart with their reason.  Clean: line snapshots merged by key.  Marts: the
-    six marts recomputed from the clean table.  The counts describe this call.
+    apart with their reason.  Clean: line snapshots merged by key, from every
+    landed response that no finished merge has taken up, so a call completes
+    what a failed one left.  Marts: the six marts recomputed from the clean
+    table.  The counts of responses describe this call.
     """
     at = at or ingestion_instant()
     stamp = F.lit(at).cast("timestamp")
@@ -446,20 +451,26 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
     shared_dir(spark)
     judged = judged.checkpoint()
     try:
+        rejected = judged.where(~F.col("accepted"))
+        noted = read_stored(spark, f"{lake_root}/raw/rejected")
+        if noted is not None:
+            rejected = rejected.join(noted.select("response_id").distinct(), "response_id", "left_anti")
+        # Before the responses: a call that dies between the two judges them again.
+        append_partitioned(rejected, f"{lake_root}/raw/rejected")
         append_partitioned(judged.drop("accepted", "reason"), f"{lake_root}/raw/responses")
-        append_partitioned(judged.where(~F.col("accepted")), f"{lake_root}/raw/rejected")
         counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("ok")).first()
         clean_path = f"{lake_root}/clean/positions"
         if path_exists(spark, f"{lake_root}/raw/responses"):
-            run_partition = (F.col("part_date") == partition_date(stamp)) & (F.col("part_hour") == partition_hour(stamp))
             stored_raw = spark.read.option("basePath", f"{lake_root}/raw/responses").parquet(f"{lake_root}/raw/responses")
-            snaps = responses_as_snapshots(stored_raw.where(run_partition & (F.col("ingested_at") == stamp)), at)
+            merged = f"{lake_root}/clean/_merged"
+            snaps = responses_as_snapshots(since_last_commit(spark, stored_raw, merged), at)
             merge_into_clean(
                 spark,
                 clean_positions(snaps, order=("ingested_at", "msg_offset", "element_index")),
                 clean_path,
                 CLEAN_POSITIONS_SCHEMA,
             )
+            commit_merge(spark, merged, at)
     finally:
         judged.unpersist()
     if path_exists(spark, clean_path):

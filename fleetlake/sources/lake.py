@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fleetlake.functions.time import partition_date, partition_hour
+
 PARTITION_COLUMNS = ("part_date", "part_hour")
 _VERSION_PREFIX = "version="
 
@@ -49,17 +52,52 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     return df
 
 
+def in_partitions(values: Iterable[tuple[str | None, str | None]]) -> Column:
+    """Predicate that selects the given (date, hour) partitions, missing values included."""
+    wanted = [f"{day or ''} {hour or ''}" for day, hour in values]
+    # Readers that infer types see the date as a date and the hour as a number.
+    day, hour = F.col("part_date").cast("string"), F.lpad(F.col("part_hour").cast("string"), 2, "0")
+    return F.concat(F.coalesce(day, F.lit("")), F.lit(" "), F.coalesce(hour, F.lit(""))).isin(wanted)
+
+
+def since_last_commit(spark: SparkSession, raw: DataFrame, ledger: str) -> DataFrame:
+    """Raw rows that no committed merge has taken up, whichever run landed them.
+
+    ``ledger`` holds the ingestion time up to which each finished merge read.  Rows of that
+    very instant are returned again; merges by key add nothing for them.
+    """
+    committed = read_stored(spark, ledger)
+    last = None if committed is None else committed.agg(F.max("merged_until")).first()[0]
+    if last is None:
+        return raw
+    at = F.lit(last).cast("timestamp")
+    day, hour = partition_date(at), partition_hour(at)
+    recent = (F.col("part_date") > day) | ((F.col("part_date") == day) & (F.col("part_hour") >= hour))
+    return raw.where(recent & (F.col("ingested_at") >= at))
+
+
+def commit_merge(spark: SparkSession, ledger: str, until: datetime) -> None:
+    """Record that everything ingested up to ``until`` is merged."""
+    done = spark.range(1).select(F.lit(until).cast("timestamp").alias("merged_until"))
+    done.write.mode("append").parquet(ledger)
+
+
 def append_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS
 ) -> bool:
     """Append ``df`` to a partitioned folder; an empty batch writes nothing.
 
-    Returns whether anything was written.
+    The rows are computed once, for the test and the write.  Returns whether
+    anything was written.
     """
-    if df.isEmpty():
-        return False
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return True
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            return False
+        df.write.mode("append").partitionBy(*partition_by).parquet(path)
+        return True
+    finally:
+        df.unpersist()
 
 
 def overwrite_partitions(
@@ -108,11 +146,7 @@ def read_partitioned(
         )
         df = spark.read.option("basePath", path).schema(schema).parquet(path)
     if start is not None and end is not None:
-        cond = None
-        for d, h in hour_partitions(start, end):
-            c = (F.col("part_date") == d) & (F.col("part_hour") == h)
-            cond = c if cond is None else cond | c
-        df = df.where(cond if cond is not None else F.lit(False))
+        df = df.where(in_partitions(hour_partitions(start, end)))
         if time_col is not None:
             df = df.where((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end)))
     return df

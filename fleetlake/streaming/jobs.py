@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.plans import layers
 from fleetlake.operators import pings
-from fleetlake.sources.lake import path_exists
+from fleetlake.sources.lake import in_partitions, path_exists
 from fleetlake.streaming.incremental import IncrementalMarts
 from fleetlake.sources.topics import TopicSource, as_text
 
@@ -101,7 +101,7 @@ def start_clean_predictions(
 
 
 STREAM_CLEAN_SCHEMA = StructType(
-    [*layers.CLEAN_POSITIONS_SCHEMA.fields, StructField("batch_id", LongType(), True)]
+    [*layers.CLEAN_POSITIONS_SCHEMA.fields, StructField("batch_id", LongType(), True), StructField("stream_id", StringType(), True)]
 )
 
 
@@ -125,21 +125,21 @@ def start_mart_refresh(
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = layers.clean_positions(batch).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
+        # The same after a restart from the checkpoint, another for a new checkpoint.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        rows = layers.clean_positions(batch).withColumns(
+            {"batch_id": F.lit(epoch_id).cast("bigint"), "stream_id": F.lit(stream_id)}
+        )
         layers.merge_into_clean(spark, rows, clean_path, STREAM_CLEAN_SCHEMA)
         if not path_exists(spark, clean_path):
             return
         touched = [tuple(r) for r in rows.select("part_date", "part_hour").distinct().collect()]
         if not touched:
             return
-        cond = None
-        for d, h in touched:
-            c = (F.col("part_date") == d) & (F.col("part_hour") == h)
-            cond = c if cond is None else cond | c
         added = layers.read_clean(spark, clean_path, STREAM_CLEAN_SCHEMA).where(
-            cond & (F.col("batch_id") == epoch_id)
+            in_partitions(touched) & (F.col("batch_id") == epoch_id) & (F.col("stream_id") == stream_id)
         )
-        store.apply(spark, pings.region_pings(layers.as_snapshots(added)), epoch_id)
+        store.apply(spark, pings.region_pings(layers.as_snapshots(added)), epoch_id, stream_id)
 
     query = snapshots.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(query, trigger).start()

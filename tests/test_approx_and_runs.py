@@ -102,7 +102,7 @@ def test_prediction_accuracy_is_consistent(spark, tables):
     for r in rows:
         assert r.predicted_at is not None
         if r.observed_at is not None:
-            assert r.collected_at <= r.observed_at <= r.collected_at.__class__.fromtimestamp(r.collected_at.timestamp() + 7200)
+            assert r.collected_at <= r.observed_at
             assert r.error_s == (int(r.observed_at.timestamp()) - int(r.predicted_at.timestamp()))
 
 
