@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -53,6 +55,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/fleetlake-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stored_for_run(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` from a table in the shared folder that lasts as long as the block.
+
+    Later steps see the same rows whatever they write, and a lost executor costs a reread.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def input_bytes(spark: SparkSession, *paths: str) -> int:
     """Bytes stored under the given paths (from the file system's content summary)."""
     jvm = spark.sparkContext._jvm

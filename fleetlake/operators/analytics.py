@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import EARTH_RADIUS_M, BoundingBox, grid_cell, haversine_m
+from fleetlake.functions.geo import BoundingBox, grid_cell, haversine_m, metres_between
 from fleetlake.functions.time import exact_seconds, hour_of, parse_event_time
 from fleetlake.operators.joins import broadcast_if_small, within_distance
 from fleetlake.operators.marts import LINE
@@ -163,31 +162,85 @@ STATIONARY_SCHEMA = (
 )
 
 
+def complete_trips(trips: DataFrame) -> DataFrame:
+    """Trips from one terminal to the other.
+
+    The vehicle's trips just before and after such a trip both run in the opposite direction
+    of its route, so it was seen from turn to turn.  The window holds one row per trip.
+    """
+    w = Window.partitionBy("vehicle_id").orderBy("trip_start", "line_id")
+
+    def opposite(line: Column) -> Column:
+        return F.coalesce(F.abs(F.col("line_id") - line) == DIRECTION_OFFSET, F.lit(False))
+
+    turned = opposite(F.lag("line_id").over(w)) & opposite(F.lead("line_id").over(w))
+    return trips.withColumn("_turned", turned).where("_turned").drop("_turned")
+
+
+def running_times(trips: DataFrame) -> DataFrame:
+    """Number, mean and median of the trips' running times per line and UTC hour of their start."""
+    took = exact_seconds(F.col("trip_end"), F.col("trip_start"))
+    return trips.groupBy("line_id", hour_of(F.col("trip_start")).alias("hour")).agg(
+        F.count("*").alias("trips"), F.avg(took).alias("mean_s"), F.median(took).alias("median_s")
+    )
+
+
+def positions_at_instants(
+    pings: DataFrame, every_s: int = 300, max_gap_s: int = 900, bucket_s: int = DEFAULT_BUCKET_S
+) -> DataFrame:
+    """Every vehicle's position at each full ``every_s`` seconds, on the line between its reports.
+
+    ``pings`` holds one row per (vehicle_id, ts).  Reports more than ``max_gap_s`` apart are
+    not connected; a report at a full instant counts in any case.
+    """
+    linked = with_previous(
+        pings.select("vehicle_id", "ts", "lat", "lon"),
+        keys=["vehicle_id"],
+        order=["ts"],
+        carry={"prev_ts": "ts", "prev_lat": "lat", "prev_lon": "lon"},
+        bucket_s=bucket_s,
+    )
+    step, now, before = every_s * 1_000_000, F.unix_micros("ts"), F.unix_micros("prev_ts")
+    last = F.floor(now / step)
+    connected = F.coalesce(now - before <= max_gap_s * 1_000_000, F.lit(False))
+    first = F.when(connected, F.floor(before / step) + 1).otherwise(F.ceil(now / step))
+    at = linked.where(first <= last).withColumn("_n", F.explode(F.sequence(first, last))).withColumn("_at", F.col("_n") * step)
+    part = (F.col("_at") - before) / (now - before)
+
+    def between(start: str, end: str) -> Column:
+        straight = F.col(start) + (F.col(end) - F.col(start)) * part
+        return F.when(F.col("_at") == now, F.col(end)).otherwise(straight).alias(end)
+
+    return at.select(
+        "vehicle_id", F.timestamp_micros("_at").alias("instant"), between("prev_lat", "lat"), between("prev_lon", "lon")
+    )
+
+
 def _greedy_runs(radius_m: float, min_duration_s: float):
-    def runs(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-        lat = np.radians(pdf["lat"].to_numpy(dtype=float))
-        lon = np.radians(pdf["lon"].to_numpy(dtype=float))
-        ts = pdf["ts"].to_numpy()
-        n = len(pdf)
-        out = []
-        i = 0
-        while i < n:
-            # Distances from this anchor to every later ping, vectorised; the run
-            # ends at the first ping beyond the radius.
-            dlat = lat[i + 1 :] - lat[i]
-            dlon = lon[i + 1 :] - lon[i]
-            a = np.sin(dlat / 2) ** 2 + np.cos(lat[i]) * np.cos(lat[i + 1 :]) * np.sin(dlon / 2) ** 2
-            dist = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-            beyond = np.nonzero(dist > radius_m)[0]
-            j = i + 1 + beyond[0] if len(beyond) else n
-            last = j - 1
-            if (ts[last] - ts[i]) / np.timedelta64(1, "s") >= min_duration_s:
-                out.append((pdf["vehicle_id"].iat[i], ts[i], ts[last], pdf["lat"].iat[i], pdf["lon"].iat[i], j - i))
-            i = j
-        return pd.DataFrame(out, columns=["vehicle_id", "start_ts", "end_ts", "lat", "lon", "pings"])
-
-    return runs
+    """Scan of pings sorted by vehicle, episode and time, whatever their number.
+
+    Only the current run is kept from one batch of rows to the next.
+    """
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        episode, run = None, None  # run: vehicle, start, end, latitude, longitude, pings
+
+        def long_runs(finished: list[list | None]) -> pd.DataFrame:
+            kept = [r for r in finished if r is not None and (r[2] - r[1]).total_seconds() >= min_duration_s]
+            return pd.DataFrame(kept, columns=["vehicle_id", "start_ts", "end_ts", "lat", "lon", "pings"])
+
+        for pdf in batches:
+            finished = []
+            for vehicle, start, ts, lat, lon in pdf.itertuples(index=False, name=None):
+                if episode == (vehicle, start) and metres_between(run[3], run[4], lat, lon) <= radius_m:
+                    run[2], run[5] = ts, run[5] + 1
+                else:
+                    finished.append(run)
+                    episode, run = (vehicle, start), [vehicle, ts, ts, lat, lon, 1]
+            yield long_runs(finished)
+        yield long_runs([run])
+
+    return scan
 
 
 def stationary_runs(
@@ -206,9 +259,7 @@ def stationary_runs(
     consecutive pings are more than ``2 * radius_m`` apart, no anchor lies
     within ``radius_m`` of both, so a new run starts at the second whatever
     came before.  Each vehicle's pings are cut there into independent
-    episodes (found with skew-safe sequence windows), and only an episode --
-    a stretch in which the vehicle moves in small steps -- is handed to one
-    Arrow-batched pandas call.
+    episodes (found with skew-safe sequence windows) and scanned once in time order.
     """
     linked = with_previous(
         pings.select("vehicle_id", "ts", "lat", "lon"),
@@ -232,8 +283,9 @@ def stationary_runs(
     )
     return (
         episodes.join(long_enough, ["vehicle_id", "_episode"], "left_semi")
-        .groupBy("vehicle_id", "_episode")
-        .applyInPandas(_greedy_runs(radius_m, min_duration_s), STATIONARY_SCHEMA)
+        .repartition("vehicle_id", "_episode")
+        .sortWithinPartitions("vehicle_id", "_episode", "ts")
+        .mapInPandas(_greedy_runs(radius_m, min_duration_s), STATIONARY_SCHEMA)
     )
 
 

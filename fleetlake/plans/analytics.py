@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import fresh_dir, use_utc
 from fleetlake.functions.geo import REGION, BoundingBox
-from fleetlake.functions.time import parse_event_time
+from fleetlake.functions.time import exact_seconds, parse_event_time
 from fleetlake.operators import analytics, marts, pings, predictions
 from fleetlake.operators.snapshots import latest_per_key as keep_latest
 from fleetlake.sources.tables import read_table
@@ -71,6 +71,24 @@ def trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.trips(_transitions(spark, tables_dir))
 
 
+def line_running_time(spark: SparkSession, tables_dir: str, max_age_s: float = 300.0) -> DataFrame:
+    """Terminal-to-terminal running time per line and hour, from complete observed trips.
+
+    Reports older than ``max_age_s`` when collected are left out: a parked vehicle that keeps
+    sending its last position would stretch the trip.
+    """
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_vehicle)
+    fresh = kept.where(exact_seconds(F.col("collected_at"), F.col("ts")) <= max_age_s)
+    trips = analytics.trips(analytics.line_transitions(fresh))
+    return analytics.running_times(analytics.complete_trips(trips))
+
+
+def fleet_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's position at each full five minutes, for playback on a map."""
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)
+    return analytics.positions_at_instants(analytics.one_position_per_instant(kept))
+
+
 def stationary_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of at least ten minutes in which a vehicle stays within 30 m of where it stopped."""
     kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from fleetlake.config import fresh_dir, shared_dir, use_utc
+from fleetlake.config import fresh_dir, stored_for_run, use_utc
 from fleetlake.functions.geo import REGION, BoundingBox
 from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.operators import marts, pings
@@ -36,6 +36,7 @@ from fleetlake.sources import responses as resp
 from fleetlake.sources import topics
 from fleetlake.sources.lake import (
     PARTITION_COLUMNS,
+    Versions,
     append_partitioned,
     commit_merge,
     in_partitions,
@@ -104,6 +105,7 @@ def run_bronze(
     raw_root: str,
     at: datetime | None = None,
     topic_feeds: Mapping[str, str] = TOPIC_FEEDS,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Land every feed topic in its own raw folder; returns counts per topic.
 
@@ -112,43 +114,39 @@ def run_bronze(
     ingestion time for the whole run and partitioned by its date and hour.
     Other values go to ``raw_root/_rejected`` with their topic and offset.
 
-    Like a topic consumer, the job commits the last offset it stored per topic
-    partition in a small ledger (``raw_root/_offsets``); a rerun reads only
-    later offsets, so it ingests only what is new.  Offsets written by a run
+    Like a topic consumer, the job commits the offsets it stored per topic
+    partition in a small ledger (``raw_root/_offsets``); the next run starts
+    after them, so it reads only what is new.  Offsets written by a run
     that failed before its commit are skipped as well.  A topic without new
-    messages writes nothing.
+    messages writes nothing.  With ``before`` each topic partition is read up to its
+    first message of that time.
     """
     at = at or ingestion_instant()
     stamp = F.lit(at).cast("timestamp")
-    msgs = source.read(spark, list(topic_feeds)).withColumn(
-        "ok", F.coalesce(topics.is_json_object(topics.as_text(F.col("value"))), F.lit(False))
-    )
     ledger = f"{raw_root}/_offsets"
     committed = read_stored(spark, ledger)
-    last_commit = None
+    reached, last_commit = None, None
     if committed is not None:
-        last = committed.groupBy("topic", "partition").agg(F.max("last_offset").alias("_last"))
-        msgs = msgs.join(F.broadcast(last), ["topic", "partition"], "left").where(
-            F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
-        ).drop("_last")
+        reached = committed.groupBy("topic", "partition").agg(F.max("last_offset").alias("last_offset"))
         last_commit = committed.agg(F.max("committed_at")).first()[0]
+    msgs = source.read(spark, list(topic_feeds), reached, before).withColumn(
+        "ok", F.coalesce(topics.is_json_object(topics.as_text(F.col("value"))), F.lit(False))
+    )
     unledgered = _stored_since(spark, raw_root, topic_feeds, last_commit)
     if unledgered is not None:
         msgs = msgs.join(unledgered, ["topic", "partition", "offset"], "left_anti")
-    # Checkpointed, not cached: recomputing after a write would see its offsets as stored.
-    shared_dir(spark)
-    msgs = msgs.checkpoint()
-    try:
+    # Stored, not cached: recomputing after a write would see its offsets as stored.
+    with stored_for_run(msgs, "new-messages") as msgs:
         counts = msgs.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
             F.count(F.lit(1)).alias("messages"),
             F.count_if("ok").alias("decoded"),
-            F.count_if(~F.col("ok")).alias("rejected"),
-            F.max("offset").alias("last_offset"),
         ).collect()
         present: dict[str, tuple[int, int]] = {}
         for r in counts:
-            d, j = present.get(r["topic"], (0, 0))
-            present[r["topic"]] = (d + r["decoded"], j + r["rejected"])
+            d, n = present.get(r["topic"], (0, 0))
+            present[r["topic"]] = (d + r["decoded"], n + r["messages"])
         stamped = [stamp.alias("ingested_at"), partition_date(stamp).alias("part_date"), partition_hour(stamp).alias("part_hour")]
         for topic, feed in topic_feeds.items():
             decoded, _ = present.get(topic, (0, 0))
@@ -158,21 +156,34 @@ def run_bronze(
                 good.select(
                     *[f.name for f in schema.fields], "topic", "partition", "offset", *stamped
                 ).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{raw_root}/{feed}")
-        if any(r for _, r in present.values()):
+        if any(n > d for d, n in present.values()):
             msgs.where(~F.col("ok")).select(
                 "topic", "partition", "offset", topics.as_text(F.col("value")).alias("json"), *stamped
             ).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{raw_root}/_rejected")
         if counts:
             spark.createDataFrame(
-                [(r["topic"], r["partition"], r["last_offset"]) for r in counts],
-                "topic string, partition int, last_offset bigint",
+                [(r["topic"], r["partition"], r["first_offset"], r["last_offset"], r["messages"]) for r in counts],
+                _OFFSETS,
             ).withColumn("committed_at", stamp).coalesce(1).write.mode("append").parquet(ledger)
-        return spark.createDataFrame(
-            [(t, d + r, d, r) for t, (d, r) in sorted(present.items())],
-            "topic string, messages bigint, decoded bigint, rejected bigint",
-        )
-    finally:
-        msgs.unpersist()
+    return spark.createDataFrame(
+        [(t, n, d, n - d) for t, (d, n) in sorted(present.items())],
+        "topic string, messages bigint, decoded bigint, rejected bigint",
+    )
+
+
+# What one run read of each topic partition.
+_OFFSETS = "topic string, partition int, first_offset bigint, last_offset bigint, messages bigint"
+
+
+def ingestion_runs(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The offsets that each raw-layer run read per topic partition, runs numbered from 1 in time order."""
+    ledger = read_stored(spark, f"{raw_root}/_offsets")
+    if ledger is None:
+        return spark.createDataFrame([], f"run int, {_OFFSETS}")
+    times = ledger.select("committed_at").distinct()
+    number = F.row_number().over(Window.orderBy("committed_at")).alias("run")  # one row per run
+    numbered = times.select("committed_at", number)
+    return ledger.join(numbered, "committed_at").select("run", "topic", "partition", "first_offset", "last_offset", "messages")
 
 
 def _stored_since(
@@ -210,6 +221,24 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, raw_root: str | None = N
     return run_bronze(spark, source, raw_root or fresh_dir(spark, "bronze"))
 
 
+def topic_catch_up(
+    spark: SparkSession,
+    tables_dir: str,
+    raw_root: str | None = None,
+    pause: datetime = datetime(2026, 3, 2, 15, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Ingest the topic archive in two runs, the second from where the first stopped at ``pause``.
+
+    Returns what each run read of each topic partition.
+    """
+    use_utc(spark)
+    source = topics.TopicSource(table_path=table_path(tables_dir, "feed_messages"))
+    root = raw_root or fresh_dir(spark, "topic-catch-up")
+    run_bronze(spark, source, root, before=pause)
+    run_bronze(spark, source, root)
+    return ingestion_runs(spark, root)
+
+
 # -------------------------------------------------------------- clean layer
 
 
@@ -353,14 +382,16 @@ def refresh_marts(
     box: BoundingBox = REGION,
     window_s: int = 300,
     counts: dict[str, int] | None = None,
+    versions: Versions | None = None,
 ) -> dict[str, int]:
     """Recompute the six marts from the snapshots and publish each as a new version.
 
     The region pings and the segments feed several marts, so they are persisted
     for the run and released after it.  Pings before and after the region
     filter are counted with ``observe`` during the same scan (no extra pass),
-    logged and, when ``counts`` is given, stored in it.  Returns the row count
-    of each mart.
+    logged and, when ``counts`` is given, stored in it.  A caller that refreshes
+    repeatedly passes its ``versions`` and removes the replaced ones.  Returns the
+    row count of each mart.
     """
     observed = Observation("pings")
     scanned = snapshots.observe(observed, *pings.stage_count_columns(box))
@@ -377,7 +408,7 @@ def refresh_marts(
         }
         rows = {}
         for name, df in outputs.items():
-            rows[name] = publish_mart(spark, df, gold_root, name).count()
+            rows[name] = publish_mart(spark, df, gold_root, name, versions).count()
         stages = {k: int(v) for k, v in observed.get.items()}
         log.info("pings %(pings)d, valid %(valid_pings)d, in region %(region_pings)d", stages)
         if counts is not None:
@@ -447,10 +478,8 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
     judged = resp.screen(positions).drop("_body").withColumn("ingested_at", stamp).withColumn(
         "part_date", partition_date(stamp)
     ).withColumn("part_hour", partition_hour(stamp))
-    # Checkpointed, not cached: recomputing after the append would see the new rows as stored.
-    shared_dir(spark)
-    judged = judged.checkpoint()
-    try:
+    # Stored, not cached: recomputing after the append would see the new rows as stored.
+    with stored_for_run(judged, "new-responses") as judged:
         rejected = judged.where(~F.col("accepted"))
         noted = read_stored(spark, f"{lake_root}/raw/rejected")
         if noted is not None:
@@ -471,8 +500,6 @@ def run_lake(spark: SparkSession, responses: DataFrame, lake_root: str, at: date
                 CLEAN_POSITIONS_SCHEMA,
             )
             commit_merge(spark, merged, at)
-    finally:
-        judged.unpersist()
     if path_exists(spark, clean_path):
         clean = as_snapshots(read_clean(spark, clean_path, CLEAN_POSITIONS_SCHEMA))
     else:

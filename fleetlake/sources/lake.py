@@ -203,9 +203,40 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if folder is None else spark.read.parquet(folder)
 
 
-def publish_mart(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+class Versions:
+    """Table versions published by one run, which removes those that it has replaced itself.
+
+    Versions of other runs are never touched: another process may still read them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, list[str]] = {}
+
+    def publish(self, df: DataFrame, root: str) -> str:
+        """Write ``df`` as a new version of the table at ``root``; returns its folder."""
+        folder = publish_version(df, root)
+        self._folders.setdefault(root, []).append(folder)
+        return folder
+
+    def remove_replaced(self, keep: int = 1) -> int:
+        """Remove all but the newest ``keep`` versions of each table; returns how many went.
+
+        Readers that have opened a version need it until they finish; ``keep`` leaves them time.
+        """
+        removed = 0
+        for folders in self._folders.values():
+            while len(folders) > max(keep, 1):
+                fs, p = _fs(self._spark, folders.pop(0))
+                removed += bool(fs.delete(p, True))
+        return removed
+
+
+def publish_mart(
+    spark: SparkSession, df: DataFrame, root: str, name: str, versions: Versions | None = None
+) -> DataFrame:
     """Publish a mart as a new version and expose it to SQL as view ``name``."""
-    folder = publish_version(df, f"{root.rstrip('/')}/{name}")
+    folder = (versions or Versions(spark)).publish(df, f"{root.rstrip('/')}/{name}")
     published = spark.read.parquet(folder)
     published.createOrReplaceTempView(name)
     return published

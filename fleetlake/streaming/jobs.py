@@ -9,8 +9,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.plans import layers
-from fleetlake.operators import pings
-from fleetlake.sources.lake import in_partitions, path_exists
+from fleetlake.operators import live, pings
+from fleetlake.sources.lake import Versions, in_partitions, path_exists, read_latest
 from fleetlake.streaming.incremental import IncrementalMarts
 from fleetlake.sources.topics import TopicSource, as_text
 
@@ -100,6 +100,29 @@ def start_clean_predictions(
     return _trigger(query, trigger).start()
 
 
+def start_live_fleet(
+    messages: DataFrame,
+    fleet_path: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Keep the table of every vehicle's current position up to date from the position topics.
+
+    Each micro-batch publishes a new version of the table (one row per vehicle), so readers of
+    ``read_latest`` see whole tables only.  A late report never replaces a newer one and a
+    repeated micro-batch changes nothing.  The version before the newest stays for its readers.
+    """
+    versions = Versions(messages.sparkSession)
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        known = read_latest(batch.sparkSession, fleet_path)
+        versions.publish(live.latest_positions(live.vehicle_reports(batch), known), fleet_path)
+        versions.remove_replaced(keep=2)
+
+    query = messages.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return _trigger(query, trigger).start()
+
+
 STREAM_CLEAN_SCHEMA = StructType(
     [*layers.CLEAN_POSITIONS_SCHEMA.fields, StructField("batch_id", LongType(), True), StructField("stream_id", StringType(), True)]
 )
