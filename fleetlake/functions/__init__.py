@@ -17,7 +17,6 @@ from fleetlake.functions.json import (
 )
 from fleetlake.functions.time import (
     elapsed_seconds,
-    epoch_seconds,
     exact_seconds,
     hour_of,
     local_naive_to_utc,
@@ -39,7 +38,6 @@ __all__ = [
     "json_text",
     "parse_variant",
     "elapsed_seconds",
-    "epoch_seconds",
     "exact_seconds",
     "hour_of",
     "local_naive_to_utc",

@@ -26,11 +26,6 @@ def parse_event_time(text: Column) -> Column:
     return F.when(t.rlike(ISO_DATETIME), with_zone.try_cast("timestamp"))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch (fractions truncated)."""
-    return F.unix_seconds(ts)
-
-
 def elapsed_seconds(later: Column, earlier: Column) -> Column:
     """Difference of whole epoch seconds, each side truncated first, as a double."""
     return (F.unix_seconds(later) - F.unix_seconds(earlier)).cast("double")

@@ -131,7 +131,8 @@ def stage_count_columns(box: BoundingBox = REGION) -> list[Column]:
         return parse_event_time(v["ta"]).isNotNull()
 
     def in_box(v: Column) -> Column:
-        return timed(v) & F.coalesce(box.contains(v["py"], v["px"]), F.lit(False))
+        # The cheap test first: times are parsed only inside the box.
+        return F.coalesce(box.contains(v["py"], v["px"]), F.lit(False)) & timed(v)
 
     return [
         F.count(F.lit(1)).alias("records"),

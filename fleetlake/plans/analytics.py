@@ -240,19 +240,19 @@ def report_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ping_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Every raw ping with the first reason it is unusable (null when good).
 
-    Good pings (with their parsed time) and quarantined ones (with their
-    reason) are written to separate folders, ``good`` and ``quarantine``,
-    under ``out_root``; the result is both folders read back.
+    All pings are judged and written once under ``out_root``: good ones in
+    ``outcome=good``, with their parsed time ``ts``, and the others in
+    ``outcome=quarantine``, with their reason.  The result is that table read back.
     """
-    good, bad = _quarantine_split(spark, tables_dir)
-    root = out_root or fresh_dir(spark, "ping-quarantine")
-    good.write.mode("append").parquet(f"{root}/good")
-    bad.write.mode("append").parquet(f"{root}/quarantine")
-    columns = ["msg_offset", "vehicle_id", F.col("reported").alias("ta"), "collected_at"]
-    return (
-        spark.read.parquet(f"{root}/good")
-        .select(*columns, F.lit(None).cast("string").alias("reason"))
-        .unionByName(spark.read.parquet(f"{root}/quarantine").select(*columns, "reason"))
+    raw = pings.explode_pings(_snapshots(spark, tables_dir)).withColumn("reason", analytics.quarantine_reason())
+    good = F.col("reason").isNull()
+    judged = raw.withColumn("ts", F.when(good, parse_event_time(F.col("reported")))).withColumn(
+        "outcome", F.when(good, "good").otherwise("quarantine")
+    )
+    path = out_root or fresh_dir(spark, "ping-quarantine")
+    judged.write.mode("append").partitionBy("outcome").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).select(
+        "msg_offset", "vehicle_id", F.col("reported").alias("ta"), "collected_at", "reason"
     )
 
 
@@ -303,17 +303,6 @@ def line_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions.punctuality(matched)
 
 
-def _quarantine_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Good raw pings (with their parsed time) and quarantined ones (with a reason)."""
-    raw = pings.explode_pings(_snapshots(spark, tables_dir)).withColumn(
-        "reason", analytics.quarantine_reason()
-    )
-    good = raw.where(F.col("reason").isNull()).drop("reason").withColumn(
-        "ts", parse_event_time(F.col("reported"))
-    )
-    return good, raw.where(F.col("reason").isNotNull())
-
-
 def watchlist_scan(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
     """Clean keys of the watch-list files (all files, or only ``file``)."""
     return watchlist_keys(_table(spark, tables_dir, "watch_list"), file)

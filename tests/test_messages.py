@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import duckdb
 
@@ -255,3 +255,17 @@ def test_bronze_rerun_after_a_failed_commit_adds_nothing(spark, tables, tmp_path
     again = layers.run_bronze(spark, source, str(root)).collect()
     assert again == []
     assert spark.read.parquet(str(root / "positions")).count() == stored
+
+
+def test_resumed_kafka_reads_start_after_the_stored_offsets():
+    from fleetlake.sources.topics import TopicSource
+
+    source = TopicSource(bootstrap_servers="broker:9092", partitions={"a": 2, "b": 1})
+    stored = [("a", 0, 41)]
+    until = datetime(2026, 3, 2, 15, tzinfo=timezone.utc)
+    resumed = source.limits(["a", "b"], stored, None)
+    assert json.loads(resumed["startingOffsets"]) == {"a": {"0": 42, "1": -2}, "b": {"0": -2}}
+    assert resumed["endingOffsets"] == "latest"
+    assert source.limits(["a", "b"], [], until) == {"startingOffsets": "earliest", "endingTimestamp": "1772463600000"}
+    # The number of partitions of topic c is unknown.
+    assert source.limits(["a", "c"], stored, None)["startingOffsets"] == "earliest"
