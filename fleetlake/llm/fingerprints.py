@@ -5,6 +5,7 @@ mostly noise.  The lexicon keeps the terms whose inverse document frequency lies
 band between.  It is divided at random into many small lexicons, at several densities, and
 a document's sorted distinct terms in each give one hash.  An edit changes only the hashes
 of the lexicons that hold an edited term, so the share of equal hashes measures likeness.
+Texts with hardly any term in the band are compared by lexicons over all terms instead.
 Everything is built from native expressions; terms are counted by hash bucket, so the
 lexicon has a fixed size.
 """
@@ -20,7 +21,7 @@ from fleetlake.llm.storage import stored
 from fleetlake.llm.term_sets import bit_set, bucket, contains
 
 BUCKET_BITS = 20
-#: Share of documents that a term in the lexicon may have.
+#: Share of distinct texts that may have a term of the lexicon.
 LEAST_SHARE, MOST_SHARE = 1 / 1000, 1 / 20
 GROUPS, LEVELS = 16, 6  # lexicons at each density; each level has a quarter of the terms of the one before
 _ROWS_PER_PART = 200_000
@@ -32,26 +33,39 @@ def _terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE) -> Column:
-    """Terms whose share of all documents lies in the band, as a constant for ``fingerprint``."""
-    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    n = docs.count()
-    return bit_set(terms.where(F.col("count").between(max(2, n * least_share), n * most_share)).select("term"), BUCKET_BITS)
+    """Terms whose share of all distinct texts lies in the band, as a constant for ``fingerprint``."""
+    every = F.lit(-1).cast("long")  # stands in every text, so its count is the number of texts
+    terms = F.array_append(_terms(F.col("text")), every).alias("terms")
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), terms).groupBy("text_hash").agg(F.first("terms").alias("terms"))
+    counts = stored(texts.select(F.explode("terms").alias("term")).groupBy("term").count(), "term-counts")
+    total = counts.where(F.col("term") == every).first()
+    n = total["count"] if total else 0
+    telling = F.col("count").between(max(2, n * least_share), n * most_share) & (F.col("term") != every)
+    return bit_set(counts.where(telling).select("term"), BUCKET_BITS)
 
 
 def fingerprint(text: Column, members: Column) -> Column:
-    """One 32-bit hash per random lexicon (null where the text has none of its terms).
+    """Hashes of the text's terms under random lexicons: of its ``telling`` terms, and of ``all``.
 
-    A text without any lexicon term gets one more element, a hash of the whole text.
+    Each has one 32-bit hash per lexicon (null where the text has none of its terms).  A text
+    with fewer lexicon terms than a level has lexicons has no ``telling`` hashes.  A text without
+    any term gets one more element in ``all``, a hash of the whole text.
     """
-    kept = F.filter(_terms(text), lambda t: contains(members, t))
-    mixed = F.array_sort(F.transform(kept, lambda t: F.xxhash64(t, F.lit(7))))
     none = F.array_repeat(F.lit(None).cast("int"), GROUPS * LEVELS)
-    return _bound(
-        mixed,
-        lambda terms: F.when(F.size(terms) == 0, F.array_append(none, F.hash(text))).otherwise(
-            F.concat(*[_level_hashes(terms, 4**level) for level in range(LEVELS)])
-        ),
-    )
+
+    def both(terms: Column) -> Column:
+        kept = F.filter(terms, lambda t: contains(members, t))
+        telling = _bound(kept, lambda k: F.when(F.size(k) >= GROUPS, _hashes(k)))
+        every = F.when(F.size(terms) == 0, F.array_append(none, F.hash(text))).otherwise(_hashes(terms))
+        return F.struct(telling.alias("telling"), every.alias("all"))
+
+    return _bound(F.sort_array(_terms(text)), both)
+
+
+def _hashes(terms: Column) -> Column:
+    """Hashes of sorted terms at all levels."""
+    mixed = F.transform(terms, lambda t: F.xxhash64(t, F.lit(7)))
+    return _bound(mixed, lambda m: F.concat(*[_level_hashes(m, 4**level) for level in range(LEVELS)]))
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,7 +96,13 @@ def _level_hashes(terms: Column, thinned: int) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes, 0 to 1, at the sparsest level at which half the lexicons are in use."""
+    """Likeness of two fingerprints, 0 to 1, by telling terms if both texts have enough, else by all terms."""
+    enough = a["telling"].isNotNull() & b["telling"].isNotNull()
+    return F.when(enough, _equal_share(a["telling"], b["telling"])).otherwise(_equal_share(a["all"], b["all"]))
+
+
+def _equal_share(a: Column, b: Column) -> Column:
+    """Share of equal hashes at the sparsest level at which half the lexicons are in use."""
     whole = F.when(F.array_compact(a) == F.array_compact(b), 1.0).otherwise(0.0)
     result = whole
     for level in range(LEVELS):  # the last that applies wins
@@ -97,7 +117,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as a short string: equal for equal fingerprints."""
-    return F.md5(F.concat_ws(",", F.transform(fingerprint, lambda h: F.coalesce(h.cast("string"), F.lit("-")))))
+    hashes = F.coalesce(fingerprint["telling"], fingerprint["all"])
+    return F.md5(F.concat_ws(",", F.transform(hashes, lambda h: F.coalesce(h.cast("string"), F.lit("-")))))
 
 
 def following_ids(docs: DataFrame) -> DataFrame:

@@ -29,3 +29,23 @@ def test_repeated_and_missing_ids(spark):
     digest = {hashlib.sha256(t.encode()).hexdigest() for t in ("aaab", "bbba", "ccca")}
     assert {r.edited_sha256 for r in found} == digest and len(found) == 3
     assert fingerprints.fingerprint_stability(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_and_common_words_leave_edits_near(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    copied = sentence(rng, words, 80)
+    others = [sentence(rng, words, 80) for _ in range(200)]
+    common = [sentence(rng, words[:30], 25) for _ in range(40)]  # none of their words is in the band
+    texts = [t for i, other in enumerate(others) for t in (other, copied)[: 1 + i % 2]] + common
+    found = fingerprints.fingerprint_stability(documents(spark, texts)).toPandas().sort_values("doc_id")
+    assert (found.near_edited > 0).all()
+    assert found.near_edited.mean() > 3 * found.near_next[: len(texts) - len(common)].mean()
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    rng = random.Random(13)
+    texts = [sentence(rng, [f"w{i}" for i in range(2000)], 40) for _ in range(100)]
+    once, often = (documents(spark, texts + texts[:1] * n) for n in (0, 100))
+    held = [spark.range(1).select(fingerprints.lexicon(docs)).first()[0] for docs in (once, often)]
+    assert held[0] == held[1] and any(held[0])
