@@ -76,20 +76,29 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def _level_hashes(terms: Column, thinned: int) -> Column:
     """Hash of the terms in each lexicon of a level, which has one in ``thinned`` of all terms.
 
-    A text with very many terms at a level has nulls there; the next, sparser level tells more of it.
+    A text with very many terms at a level has nulls there if the next, sparser level fills half its lexicons.
     """
-    chosen = F.filter(terms, lambda t: t.bitwiseAND(F.lit(thinned - 1)) == 0) if thinned > 1 else terms
+
+    def one_in(share: int, of: Column) -> Column:
+        return F.filter(of, lambda t: t.bitwiseAND(F.lit(share - 1)) == 0) if share > 1 else of
+
     groups = F.array(*(F.lit(g << 32).cast("long") for g in range(GROUPS)))
     mask = F.lit((GROUPS - 1) << 32)
     crowded = F.array_repeat(F.lit(None).cast("int"), GROUPS)
 
+    def is_crowded(kept: Column) -> Column:
+        if thinned == 4 ** (LEVELS - 1):
+            return F.lit(False)
+        filled = F.size(F.array_distinct(F.transform(one_in(4 * thinned, kept), lambda t: t.bitwiseAND(mask))))
+        return (F.size(kept) > 4 * GROUPS) & (filled >= GROUPS // 2)
+
     def own_hash(kept: Column, group: Column) -> Column:
         own = F.filter(kept, lambda t: t.bitwiseAND(mask) == group)
         return F.nullif(F.hash(own), F.hash(F.array().cast("array<bigint>")))
 
     return _bound(
-        chosen,
-        lambda kept: F.when(F.size(kept) > 4 * GROUPS, crowded).otherwise(
+        one_in(thinned, terms),
+        lambda kept: F.when(is_crowded(kept), crowded).otherwise(
             F.transform(groups, lambda g: own_hash(kept, g))
         ),
     )
@@ -102,7 +111,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _equal_share(a: Column, b: Column) -> Column:
-    """Share of equal hashes at the sparsest level at which half the lexicons are in use."""
+    """Share of equal hashes at the sparsest level that both sides have and at which half the lexicons are in use."""
     whole = F.when(F.array_compact(a) == F.array_compact(b), 1.0).otherwise(0.0)
     result = whole
     for level in range(LEVELS):  # the last that applies wins
@@ -111,7 +120,8 @@ def _equal_share(a: Column, b: Column) -> Column:
         used = F.size(F.filter(pairs, lambda p: p["x"].isNotNull() | p["y"].isNotNull()))
         same = F.size(F.filter(pairs, lambda p: p["x"] == p["y"]))
         least = GROUPS // 2 if level else 1
-        result = F.when(used >= least, same / used).otherwise(result)
+        shared = F.exists(x, lambda h: h.isNotNull()) & F.exists(y, lambda h: h.isNotNull())
+        result = F.when(shared & (used >= least), same / used).otherwise(result)
     return result
 
 

@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from fleetlake.llm import fingerprints
 
 from .rows import SCHEMA, documents, sentence, with_clashing_columns
@@ -49,3 +51,16 @@ def test_copies_do_not_change_the_lexicon(spark):
     once, often = (documents(spark, texts + texts[:1] * n) for n in (0, 100))
     held = [spark.range(1).select(fingerprints.lexicon(docs)).first()[0] for docs in (once, often)]
     assert held[0] == held[1] and any(held[0])
+
+
+def test_texts_around_the_size_of_a_level_compare(spark):
+    rng = random.Random(14)
+    words = [f"w{i}" for i in range(20000)]
+    pairs = []
+    for n in [*range(56, 76), *range(240, 280, 2), 1000, 4000] * 8:
+        text = rng.sample(words, n)
+        pairs.append((" ".join(text), " ".join(text[: n - n // 20] + rng.sample(words, n // 20 + 2))))
+    none = F.array(F.lit(0).cast("long"))  # no lexicon term, so all terms count
+    prints = (fingerprints.fingerprint(F.col(c), none).alias(c) for c in "ab")
+    table = spark.createDataFrame(pairs, "a string, b string").select(*prints)
+    assert table.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).where("near = 0").count() == 0
