@@ -4,7 +4,9 @@ Every training text adds its letter trigrams to the profile of its language.  A
 is then explained as a mixture of profiles: expectation-maximisation finds the share of
 each language that makes the document's trigrams likeliest.  Languages leave the set one
 at a time, smallest share first, as long as the likelihood lost is less than the penalty
-saved, so a text in one language gets one, and a text in two gets two.
+saved, so a text in one language gets one, and a text in two gets two.  Shares say nothing
+of whether a text is in any of the languages; for that its likelihood is compared with that
+under a background in which all trigrams are equally likely.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ BUCKETS = 1 << 15  # trigrams are hashed to so many features
 UNKNOWN = "und"
 #: Cost, in nats and per log of the trigram count, of one more language.
 PENALTY = 6.0
+#: Share of a training text's usual gain over the background that a known text has, less so many standard errors.
+LEAST_GAIN, ERRORS = 0.25, 4.0
 _BLOCK = 1 << 16  # characters taken at once
 
 
@@ -110,15 +114,36 @@ def mixture(
     return shares
 
 
-def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray]) -> DataFrame:
+def usual_gains(profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation, per language, of what a training trigram's log-likelihood gains over the background."""
+    gains = np.log(profiles * BUCKETS)
+    seen = profiles - profiles.min(axis=0)  # without what smoothing gave to trigrams never met
+    seen = seen / np.maximum(seen.sum(axis=0), 1e-300)
+    mean = (seen * gains).sum(axis=0)
+    return mean, np.sqrt((seen * (gains - mean) ** 2).sum(axis=0))
+
+
+def is_known(
+    features: np.ndarray, counts: np.ndarray, shares: np.ndarray, profiles: np.ndarray, usual: tuple[np.ndarray, np.ndarray]
+) -> bool:
+    """Does the mixture explain the trigrams enough better than the background does?"""
+    n = counts.sum()
+    gain = counts @ np.log(profiles[features] @ shares * BUCKETS) / n
+    mean, deviation = (shares @ u for u in usual)
+    return bool(gain >= LEAST_GAIN * mean - ERRORS * deviation / np.sqrt(n))
+
+
+def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray], allow_unknown: bool = False) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_shares`` to every document.
 
     ``score`` is the share of the main language; ``lang_shares`` has the share of each
     language found.  A text that is null or has no letter is ``und`` with score 0 and no
-    shares, as is every text without any profile.  Columns of these names are replaced.
+    shares, as is every text without any profile and, with ``allow_unknown``, a text in none of
+    the languages.  Columns of these names are replaced.
     """
     names = sorted(profiles)
     table = np.array([profiles[name] for name in names]).reshape(len(names), BUCKETS).T.copy()
+    usual = usual_gains(table)
     docs = docs.drop("lang_pred", "score", "lang_shares")
     at = docs.columns.index("text")
     schema = docs.select(
@@ -130,7 +155,10 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray]) -> D
             found = []
             for text in b.column(at):
                 features, counts = trigram_counts(text.as_py() or "")
-                found.append(mixture(features, counts, table) if names and len(features) else np.zeros(len(names)))
+                shares = mixture(features, counts, table) if names and len(features) else np.zeros(len(names))
+                if allow_unknown and shares.any() and not is_known(features, counts, shares, table, usual):
+                    shares = np.zeros(len(names))
+                found.append(shares)
             main = [names[s.argmax()] if s.any() else UNKNOWN for s in found]
             score = [float(min(s.max(initial=0), 1)) for s in found]
             shares = [[(names[i], float(s[i])) for i in np.flatnonzero(s)] for s in found]
@@ -141,7 +169,7 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray]) -> D
 
 
 def keep_identified(docs: DataFrame, profiles: Mapping[str, np.ndarray], least_share: float = 0.4) -> DataFrame:
-    """The documents with a main language of at least ``least_share``, with their own columns."""
+    """The documents in known languages, the main one with at least ``least_share``, with their own columns."""
     whole = docs.select(F.struct("*").alias("row"), "text")
-    found = identify_languages(whole, profiles)
+    found = identify_languages(whole, profiles, allow_unknown=True)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")

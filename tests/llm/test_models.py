@@ -32,6 +32,22 @@ def test_languages_and_mixtures(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_texts_in_unknown_languages_go(spark):
+    rng = random.Random(15)
+    rows = [(i, sentence(rng, w, 40), lang, "s", 0) for i in range(40) for w, lang in ((ENGLISH, "en"), (GERMAN, "de"))]
+    profiles = language.train_profiles(spark.createDataFrame(rows, SCHEMA))
+    unknown = [
+        "все люди рождаются свободными и равными",
+        "wszyscy ludzie rodzą się wolni i równi",
+        "kaikki ihmiset syntyvät vapaina ja tasavertaisina",
+        "人人生而自由在尊严和权利上一律平等",
+        "xqzj wvkp qqhd zxnm bvtr plkj",  # made up: random letters
+    ]
+    known = [sentence(rng, w, n) for w in (ENGLISH, GERMAN) for n in (2, 5, 50)]
+    kept = language.keep_identified(documents(spark, unknown + known), profiles)
+    assert sorted(r.text for r in kept.collect()) == sorted(known)
+
+
 def test_clauses_weigh_context():
     weight = lambda *classes: toxicity.clause_weight([(c, 1.0 if c == "insult" else 0.5) for c in classes])
     assert weight("target", "", "insult") > weight("", "insult") > weight("report", "", "insult") > 0
