@@ -109,7 +109,13 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
     return a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def _items(places: DataFrame, windows: DataFrame, name: str) -> DataFrame:
+    """Sorted ids of the items whose windows occur at the places of each document."""
+    ids = F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias(name)
+    return places.select("doc_id", "text_hash", "window").join(windows, "window").groupBy("doc_id", "text_hash").agg(ids)
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: bool = False) -> DataFrame:
     """Judge every document by the benchmark passages it contains.
 
     Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside any occurrence of a
@@ -117,21 +123,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     ``contaminated``.  Null and empty texts have no words; items without words match
     nothing; every row gives a row, and rows with equal id and text get equal answers.
     Columns besides ``doc_id``, ``item_id`` and ``text`` are ignored.
+
+    With ``near``, also returns ``near_items``: the sorted ids of further items, of which all
+    words of a window stand close together, in another order or with others between.
     """
     windows = stored(item_windows(benchmark, window), "windows")
     anchored = stored(anchors(windows, _corpus_counts(docs, windows)), "anchors")
     index = stored(index_documents(docs, anchored, window - 1), "postings")
-    places = stored(find_windows(index, anchored).distinct(), "places")
+    places = stored(find_windows(index, anchored, near).distinct(), "places")
+    close, places = places.where(~F.col("exact")), places.where("exact")
     covered = _covered(places.select("doc_id", "text_hash", "start", "end").distinct())
-    items = (
-        places.select("doc_id", "text_hash", "window")
-        .join(windows, "window")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    )
+    items = _items(places, windows, "items")
     found = covered.join(items, _same_row(covered, items)).select(covered.doc_id, covered.text_hash, "n_hit", "items")
     judged = index.join(found, _same_row(index, found), "left")
-    return judged.select(
+    judged = judged.select(
         index.doc_id,
         index.text_hash,
         "n_words",
@@ -140,6 +145,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
     )
+    if not near:
+        return judged
+    close = _items(close, windows, "near_items").select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"), "near_items")
+    same = judged.doc_id.eqNullSafe(close.near_id) & (judged.text_hash == close.near_hash)
+    further = F.array_except(F.coalesce("near_items", F.array().cast("array<string>")), "items")
+    return judged.join(close, same, "left").withColumn("near_items", further).drop("near_id", "near_hash")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -53,3 +53,12 @@ def test_proximity_finds_other_orders(spark):
     anchored = anchors(windows, windows.select(F.explode("window").alias("term")).withColumn("count", F.lit(1)))
     found = find_windows(index_documents(docs, anchored, 3), anchored, near=True).collect()
     assert {(r.doc_id, r.exact) for r in found} == {(1, False), (3, False)}
+
+
+def test_near_passages_stand_beside_exact_ones(spark):
+    docs = documents(spark, ["now red blue green tea", "red tea", "a red green blue b", "one two, blue green red", None])
+    benchmark = spark.createDataFrame([(1, "red green blue"), (2, "one two")], "item_id long, text string")
+    found = find_contamination(docs, benchmark, window=3, near=True).orderBy("doc_id").collect()
+    assert [r["items"] for r in found] == [[], [], ["1"], ["2"], []]
+    assert [r.near_items for r in found] == [["1"], [], [], ["1"], []]
+    assert [r[:-1] for r in found] == [tuple(r) for r in find_contamination(docs, benchmark, window=3).orderBy("doc_id").collect()]
