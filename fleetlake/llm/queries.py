@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from fleetlake.llm import (
     decontamination,
     fingerprints,
+    hard_negatives,
     language,
+    licenses,
     near_duplicates,
     packing,
     quality,
@@ -22,6 +24,7 @@ from fleetlake.llm import (
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from fleetlake.sources.tables import read_table
 
@@ -33,6 +36,12 @@ URL_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+#: Notices whose places are counted, with their labels.
+BASE_NOTICES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,3 +114,37 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = toxicity.train(docs.where(~_held_out()), read_table(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document states, and the places of the base notices."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = licenses.scan_licences(docs, {**licenses.NOTICES, **BASE_NOTICES})
+    base = F.filter("notices", lambda n: n["phrase"].isin(list(BASE_NOTICES)))
+    base_labels = F.array_sort(F.array_distinct(F.transform("base", lambda n: n["label"])))
+    starts = F.transform("base", lambda n: n["start"])
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.array_size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base_labels, "labels")), ",").alias("labels"),
+        F.col("restriction").alias("score"),
+        "notices",
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for a hundredth of the vectors; every seventh label is moved on by one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 16 leading components; a deviation beyond 64 bits is null."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long")
+    )
