@@ -33,8 +33,9 @@ _ARROW = pa.schema([(f.split()[0], pa.int64()) for f in PIECES.split(", ")])
 
 #: Texts in which lower-casing each word before the tokenizer does so could change its ids.
 _KEEP_CASE = re.compile("[^\x00-ɏ]|<\\|")
-#: Words whose ids are remembered per worker; dropping them costs time only.
-_CACHED_WORDS = 700_000
+#: A worker remembers the ids of twice as many words at most, none of them longer than that.
+_CACHED_WORDS = 600_000
+_CACHED_LENGTH = 64
 #: Marks that the tokenizer keeps apart from a word of letters before them.
 _MARKS = ".,;:!?*&%$#"
 #: How byte-level vocabularies write the bytes without a printable Latin-1 character.
@@ -55,24 +56,42 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {}
+        # Words used since the last turnover, and those used between the two turnovers before it:
+        # frequent words stay known while rare ones are forgotten.
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._merge = self._tokenizer.model.tokenize
         vocabulary = self._tokenizer.get_vocab()
+        self._as_bytes = [i.to_bytes(4, "little") for i in range(max(vocabulary.values()) + 1)]
         #: By token id: does the token end a sentence?
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if re.search(r"[.!?](</w>)?$", token)]] = True
 
-    def _add(self, word: str) -> bytes:
-        """Remember a word; letters and the marks after them are encoded apart, as the tokenizer does."""
-        stem = word.rstrip(_MARKS)
-        if stem != word and stem.isalpha():
-            found = b"".join(self._ids.get(part) or self._add(part) for part in (stem, word[len(stem) :]))
-        elif word.isalpha() and word.islower() and not _KEEP_CASE.search(word):
-            tokens = self._merge(word.encode().decode("latin-1").translate(_BYTE_LETTERS))
-            found = array("I", [t.id for t in tokens]).tobytes()
+    def _encode(self, word: str) -> bytes:
+        """Encode a word; letters and the marks after them are encoded apart, as the tokenizer does."""
+        if word.isalpha():
+            if word.isascii() and word.islower():
+                return b"".join([self._as_bytes[t.id] for t in self._merge(word)])
+            if word.islower() and not _KEEP_CASE.search(word):
+                letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                return b"".join([self._as_bytes[t.id] for t in self._merge(letters)])
         else:
-            found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self._ids[word] = found
+            stem = word.rstrip(_MARKS)
+            # lower-casing can add a combining mark, which the tokenizer joins to what follows
+            if len(stem) < len(word) and stem.isalpha() and (stem.isascii() or stem.lower().isalpha()):
+                marks = word[len(stem) :]
+                return (self._recent.get(stem) or self._find(stem)) + (self._recent.get(marks) or self._find(marks))
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _find(self, word: str) -> bytes:
+        """Ids of a word that was not used recently."""
+        found = self._older.get(word)
+        if found is None:
+            found = self._encode(word)
+        if len(word) <= _CACHED_LENGTH:
+            self._recent[word] = found
+            if len(self._recent) >= _CACHED_WORDS:
+                self._older, self._recent = self._recent, {}
         return found
 
     def ids(self, text: str) -> bytes:
@@ -80,11 +99,9 @@ class WordTokenizer:
         if not _KEEP_CASE.search(text):
             text = text.lower()
         words = text.replace("\n", " ").split(" ")
-        found = list(map(self._ids.get, words))
+        found = list(map(self._recent.get, words))
         if None in found:
-            if len(self._ids) > _CACHED_WORDS:
-                self._ids.clear()
-            found = [(self._ids.get(w) or self._add(w)) if ids is None else ids for w, ids in zip(words, found)]
+            found = [self._find(w) if ids is None else ids for w, ids in zip(words, found)]
         return b"".join(found)
 
 
