@@ -26,17 +26,18 @@ from pyspark.sql.types import (
 )
 
 _INTEGRAL = (LongType, IntegerType, ShortType)
-# A bare NaN (optionally signed) standing as a JSON value after ':', '[' or ','.
-_NAN_TOKEN = r"([:\[,]\s*)[-+]?NaN(\s*[,\]}])"
+# Everything up to the next bare NaN, whole strings included, so that NaN inside a string is
+# passed over; \G continues where the last match ended.  All loops are possessive: long
+# texts need no backtracking and no deep recursion.
+_TO_NEXT_NAN = r"""(?s)\G((?:[^"N+\-]++|"(?:[^"\\]++|\\.)*+"|[+\-](?!NaN)|N(?!aN))*+)[+\-]?NaN(?!\w)"""
 
 
 def without_nan(text: Column) -> Column:
-    """Replace bare ``NaN`` values by ``null`` (twice, for adjacent ones).
+    """Replace bare ``NaN`` values (optionally signed) by ``null``; strings keep their text.
 
     Text without the letters ``NaN`` is returned as is, without running the pattern.
     """
-    once = F.regexp_replace(text, _NAN_TOKEN, "$1null$2")
-    return F.when(text.contains("NaN"), F.regexp_replace(once, _NAN_TOKEN, "$1null$2")).otherwise(text)
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _TO_NEXT_NAN, "$1null")).otherwise(text)
 
 
 def parse_variant(text: Column) -> Column:

@@ -31,8 +31,8 @@ def vehicle_reports(messages: DataFrame) -> DataFrame:
     by_line = decode_messages(messages.where(F.col("topic") == LINE_TOPIC), record_schema(LINE_TOPIC))
     listed = fleet.select("cl", F.explode("vs").alias("v")).select(*_reports("v", F.col("cl")))
     single = by_line.select(F.struct("p", "ta", "py", "px", "a").alias("v")).select(*_reports("v", F.lit(None).cast("bigint")))
-    real = ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0))
-    return listed.unionByName(single).where(F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull() & real)
+    complete = F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return listed.unionByName(single).where(complete & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0)))
 
 
 def latest_positions(reports: DataFrame, known: DataFrame | None = None) -> DataFrame:
