@@ -99,21 +99,20 @@ def line_speed(
 ) -> DataFrame:
     """Line speed mart: mean instant speed and mean trailing speed per line and instant.
 
-    Each segment first gets the trailing mean over all vehicles of its line;
-    the mart then averages segments (not vehicles) per instant.
+    Both average segments, not vehicles.  Segments are summed per line and second first, so the
+    window sees at most one row a second, however many vehicles a line has.
     """
-    rolled = with_trailing_mean(
-        segs.select("ts", *LINE, "speed_kmh"),
+    seconds = segs.groupBy("ts", *LINE).agg(F.sum("speed_kmh").alias("_sum"), F.count("speed_kmh").alias("_count"))
+    return with_trailing_mean(
+        seconds,
         keys=LINE,
         time_col="ts",
-        value_col="speed_kmh",
-        out="line_rolling",
+        value_col="_sum",
+        out="rolling_kmh",
         lookback_s=window_s,
         bucket_s=bucket_s,
-    )
-    return rolled.groupBy("ts", *LINE).agg(
-        F.avg("speed_kmh").alias("mean_kmh"), F.avg("line_rolling").alias("rolling_kmh")
-    )
+        count_col="_count",
+    ).select("ts", *LINE, (F.col("_sum") / F.nullif(F.col("_count"), F.lit(0))).alias("mean_kmh"), "rolling_kmh")
 
 
 def line_predecessors(pings: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:

@@ -78,9 +78,12 @@ def with_trailing_mean(
     out: str,
     lookback_s: int = 300,
     bucket_s: int = DEFAULT_BUCKET_S,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Mean of non-null ``value_col`` over the key's rows in ``[t - lookback, t]``.
 
+    With ``count_col`` every row stands for that many values and ``value_col`` is their sum.
+
     Times are whole epoch seconds; both ends are included, and so is every row
     of the same second.  Null when no value in the frame is non-null.
     """
@@ -96,7 +99,7 @@ def with_trailing_mean(
         "_seq_key",
         (F.col("_seq_bucket") + 1).alias("_seq_bucket"),
         "_seq_epoch",
-        F.col(value_col),
+        *[F.col(c) for c in (value_col, count_col) if c],
         F.lit(False).alias("_seq_own"),
     )
     w = (
@@ -104,9 +107,12 @@ def with_trailing_mean(
         .orderBy("_seq_epoch")
         .rangeBetween(-lookback_s, 0)
     )
+    mean = F.avg(value_col).over(w)
+    if count_col is not None:
+        mean = F.sum(value_col).over(w) / F.nullif(F.sum(count_col).over(w), F.lit(0))
     return (
         own.unionByName(context, allowMissingColumns=True)
-        .withColumn(out, F.avg(F.col(value_col)).over(w))
+        .withColumn(out, mean)
         .where("_seq_own")
         .drop("_seq_key", "_seq_bucket", "_seq_epoch", "_seq_own")
     )

@@ -38,6 +38,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete tables (those with Spark's commit marker) in the folder ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
+def stored_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The (date, hour) partitions of the table at ``path``, from its folder names."""
+    fs, p = _fs(spark, f"{path}/part_date=*/part_hour=*")
+    folders = [s.getPath() for s in fs.globStatus(p) or []]
+    return [(f.getParent().getName().partition("=")[2], f.getName().partition("=")[2]) for f in folders]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None when nothing is stored there.
 

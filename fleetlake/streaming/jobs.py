@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlake.functions.time import partition_date, partition_hour
 from fleetlake.plans import layers
-from fleetlake.operators import live, pings
-from fleetlake.sources.lake import Versions, in_partitions, path_exists, read_latest
+from fleetlake.operators import live
+from fleetlake.sources.lake import Versions, read_latest
 from fleetlake.streaming.incremental import IncrementalMarts
 from fleetlake.sources.topics import TopicSource, as_text
 
@@ -123,46 +122,24 @@ def start_live_fleet(
     return _trigger(query, trigger).start()
 
 
-STREAM_CLEAN_SCHEMA = StructType(
-    [*layers.CLEAN_POSITIONS_SCHEMA.fields, StructField("batch_id", LongType(), True), StructField("stream_id", StringType(), True)]
-)
-
-
 def start_mart_refresh(
     snapshots: DataFrame,
-    clean_path: str,
     marts_root: str,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     window_s: int = 300,
 ) -> StreamingQuery:
-    """Merge each micro-batch into the clean table, then refresh the marts it can change.
+    """Take up each micro-batch of line snapshots, then refresh the mart hours it changes.
 
-    Clean rows are tagged with their micro-batch, and the batch's new region
-    pings are taken from the clean table by that tag, so a retried batch
-    refreshes the same hours without adding anything twice.  Late pings revise
-    every result they touch: their own rows, the next segment of their vehicle,
-    the next headway of their line and the rolling means after them.
+    The newest copy of a snapshot counts, whenever it comes: its pings replace those of
+    earlier copies.  Late pings revise every result they touch: their own rows, the next
+    segment of their vehicle, the next headway of their line and the rolling means after
+    them.  A repeated micro-batch changes nothing, and one that died is completed.
     """
     store = IncrementalMarts(marts_root, window_s)
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        # The same after a restart from the checkpoint, another for a new checkpoint.
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        rows = layers.clean_positions(batch).withColumns(
-            {"batch_id": F.lit(epoch_id).cast("bigint"), "stream_id": F.lit(stream_id)}
-        )
-        layers.merge_into_clean(spark, rows, clean_path, STREAM_CLEAN_SCHEMA)
-        if not path_exists(spark, clean_path):
-            return
-        touched = [tuple(r) for r in rows.select("part_date", "part_hour").distinct().collect()]
-        if not touched:
-            return
-        added = layers.read_clean(spark, clean_path, STREAM_CLEAN_SCHEMA).where(
-            in_partitions(touched) & (F.col("batch_id") == epoch_id) & (F.col("stream_id") == stream_id)
-        )
-        store.apply(spark, pings.region_pings(layers.as_snapshots(added)), epoch_id, stream_id)
+        store.apply(batch.sparkSession, batch)
 
     query = snapshots.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(query, trigger).start()
