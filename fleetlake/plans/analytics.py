@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import fresh_dir, use_utc
 from fleetlake.functions.geo import REGION, BoundingBox
 from fleetlake.functions.time import exact_seconds, parse_event_time
-from fleetlake.operators import analytics, marts, pings, predictions
+from fleetlake.operators import analytics, marts, pings, predictions, zones
 from fleetlake.operators.snapshots import latest_per_key as keep_latest
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.watchlist import watchlist_keys
@@ -321,3 +321,9 @@ def lake_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     _snapshots(spark, tables_dir).createOrReplaceTempView("snapshots")
     _table(spark, tables_dir, "line_catalog").createOrReplaceTempView("lines")
     return spark.sql(LINE_ACTIVITY_SQL)
+
+
+def zone_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles, accessible vehicles and lines serving each city zone in each hour."""
+    kept = pings.kept_pings(_snapshots(spark, tables_dir), analytics.has_position)
+    return zones.zone_supply(kept, _table(spark, tables_dir, "service_zones"))
