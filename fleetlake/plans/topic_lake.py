@@ -10,12 +10,14 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fleetlake.config import fresh_dir, use_utc
 from fleetlake.functions.time import local_naive_to_utc, partition_date, partition_hour
+from fleetlake.operators.marts import MARTS
 from fleetlake.operators.snapshots import latest_per_key
 from fleetlake.plans import feeds, layers
 from fleetlake.schemas import COLLECTED_AT_FIELD, PREDICTION_STOP, TOPIC_FEEDS
 from fleetlake.sources import topics
 from fleetlake.sources.lake import commit_merge, path_exists, read_latest, read_stored, since_last_commit
 from fleetlake.sources.tables import table_path
+from fleetlake.streaming.incremental import IncrementalMarts
 
 # Clean predictions as the topic carries them: one record per stop and collection time.
 STOP_PREDICTIONS_SCHEMA = StructType(
@@ -45,9 +47,10 @@ def run_topic_lake(
 
     ``landed`` names folders in which continuous ingestion keeps messages; they are taken up
     first.  Raw records are stored once per offset, by topic, ingestion date and hour, and
-    rejected values apart.  The clean tables then merge every raw record that no finished
-    merge has read, so a run completes what a failed one left, and the six marts are
-    published anew.
+    rejected values apart.  The clean tables and the marts then take up every raw record that no
+    finished merge has read, so a run completes what a failed one left.  Of the marts only the
+    hours that these records change are rewritten, so a run costs what is new and not what
+    is stored.  Each mart is readable by SQL under its name.
     """
     use_utc(spark)
     raw_root, clean = f"{lake_root}/raw", f"{lake_root}/clean"
@@ -61,9 +64,11 @@ def run_topic_lake(
         feed: since_last_commit(spark, df, merged).withColumn("collected_at", local_naive_to_utc(F.col(COLLECTED_AT_FIELD)))
         for feed, df in raw.items()
     }
+    store = IncrementalMarts(f"{lake_root}/gold", order=SENT_LAST)
     if "positions" in fresh:
         snapshots = layers.clean_positions(fresh["positions"], order=SENT_LAST)
         layers.merge_into_clean(spark, snapshots, f"{clean}/positions", layers.CLEAN_POSITIONS_SCHEMA)
+        store.apply(spark, fresh["positions"])
     if "predictions" in fresh:
         predictions = clean_stop_predictions(fresh["predictions"])
         layers.merge_into_clean(
@@ -81,13 +86,16 @@ def run_topic_lake(
         path = f"{clean}/{name}"
         return layers.read_clean(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
-    positions = table("positions", layers.CLEAN_POSITIONS_SCHEMA)
+    current = {name: store.read_mart(spark, name) for name in MARTS}
+    for name, mart in current.items():
+        if mart is not None:
+            mart.createOrReplaceTempView(name)
     return {
         "raw": sum(map(rows, raw.values())),
-        "clean_positions": rows(positions),
+        "clean_positions": rows(table("positions", layers.CLEAN_POSITIONS_SCHEMA)),
         "clean_predictions": rows(table("predictions", STOP_PREDICTIONS_SCHEMA)),
         "clean_lines": rows(read_latest(spark, f"{clean}/lines")),
-        **layers.refresh_marts(spark, layers.as_snapshots(positions), f"{lake_root}/gold"),
+        **{name: rows(mart) for name, mart in current.items()},
     }
 
 

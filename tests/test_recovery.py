@@ -44,6 +44,9 @@ def test_topics_reach_the_marts(spark, small_tables, tmp_path, monkeypatch):
         with pytest.raises(RuntimeError):
             topic_lake.run_topic_lake(spark, source, root)
     first = topic_lake.run_topic_lake(spark, source, root)
+    with monkeypatch.context() as m:  # nothing new: no mart hour is computed again
+        m.setattr(IncrementalMarts, "_refresh", dies)
+        assert topic_lake.run_topic_lake(spark, source, root) == first
     assert topic_lake.run_topic_lake(spark, source, root) == first
 
     latest, keys, raw = {}, {"transit.predictions": set(), "transit.lines": set()}, 0
@@ -83,16 +86,17 @@ def test_messages_landed_by_the_stream_are_taken_up(spark, small_tables, tmp_pat
     assert topic_lake.run_topic_lake(spark, source, str(tmp_path / "b"), landed=[landed]) == want
 
 
-def test_a_new_stream_may_reuse_batch_numbers(spark, small_tables, tmp_path, monkeypatch):
-    region = mart_queries.region_pings(spark, small_tables).checkpoint()
-    late = F.pmod(F.xxhash64("vehicle_id", "ts"), F.lit(2)) == 0
-    store = IncrementalMarts(str(tmp_path / "marts"))
-    store.apply(spark, region.where(~late), 0, "first")
-    with monkeypatch.context() as m:  # dies after its pings are stored, before their keys are registered
-        m.setattr(IncrementalMarts, "_register_first_seen", dies)
+def test_a_new_stream_continues_the_marts_of_another(spark, small_tables, tmp_path, monkeypatch):
+    snapshots = read_table(spark, small_tables, "position_snapshots")
+    late = F.pmod(F.xxhash64("cl", "collected_at"), F.lit(2)) == 0
+    root = str(tmp_path / "marts")
+    IncrementalMarts(root).apply(spark, snapshots.where(~late))
+    with monkeypatch.context() as m:  # dies after its pings are stored, before they are indexed
+        m.setattr(IncrementalMarts, "_index", dies)
         with pytest.raises(RuntimeError):
-            store.apply(spark, region.where(late), 0, "second")
-    store.apply(spark, region.where(late), 0, "second")
+            IncrementalMarts(root).apply(spark, snapshots.where(late))
+    store = IncrementalMarts(root)
+    store.apply(spark, snapshots.where(late))
     for name, want in (("headway", mart_queries.headway), ("vehicle_speed", mart_queries.vehicle_speed)):
         full = want(spark, small_tables)
         assert_same_rows(store.read_mart(spark, name).select(*full.columns).toPandas(), full.toPandas())
