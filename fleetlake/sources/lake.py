@@ -54,8 +54,20 @@ def stored_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return [(f.getParent().getName().partition("=")[2], f.getName().partition("=")[2]) for f in folders]
 
 
+def folder_files(spark: SparkSession, path: str) -> set[str]:
+    """Paths of all data files in the date and hour folders at ``path``."""
+    fs, p = _fs(spark, f"{path}/part_date=*/part_hour=*/*.parquet")
+    return {s.getPath().toString() for s in fs.globStatus(p) or []}
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored in a folder."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job has made itself."""
+    """Remove a folder or file that the calling job has made itself."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
