@@ -2,7 +2,8 @@
 
 Operators on a table of documents ``(doc_id, text, lang, source, n_chars)``:
 packing into training windows, near-duplicate grouping, balanced shards, URL rules,
-document fingerprints, benchmark decontamination, quality, language and toxicity
-scores, and token counts.  Each module holds one operator; ``queries`` applies them
+document fingerprints, benchmark decontamination, licence scans, quality, language and toxicity
+scores, and token counts.  Two more take a table of embeddings: hard-negative mining and
+whitening.  Each module holds one operator; ``queries`` applies them
 to whole tables.
 """

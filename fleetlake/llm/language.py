@@ -25,7 +25,7 @@ UNKNOWN = "und"
 PENALTY = 6.0
 #: Share of a training text's usual gain over the background that a known text has, less so many standard errors.
 LEAST_GAIN, ERRORS = 0.25, 4.0
-_BLOCK = 1 << 16  # characters taken at once
+_BLOCK = 1 << 16  # characters taken at once, and the rest of the last word
 
 
 @cache
@@ -37,7 +37,7 @@ def trigrams(text: str) -> np.ndarray:
     """Hashed letter trigrams in order; everything between letters is one space."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype="<u4")
     letter = _letters()[codes]
-    codes = (codes * letter)[letter | np.roll(letter, 1)]
+    codes = np.append(codes[:1] * 0, (codes * letter)[letter | np.roll(letter, 1)])
     middle = codes[1:-1]
     mixed = codes[:-2] * np.uint32(0x9E3779B1) ^ middle * np.uint32(0x85EBCA77) ^ codes[2:] * np.uint32(0xC2B2AE3D)
     return mixed[middle > 0] >> np.uint32(17)
@@ -48,9 +48,13 @@ def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     if len(text) <= _BLOCK:
         found = trigrams(text)
         return found, np.ones(len(found))
-    total = np.zeros(BUCKETS)
-    for start in range(0, len(text), _BLOCK):
-        total += np.bincount(trigrams(text[start : start + _BLOCK]), minlength=BUCKETS)
+    total, start = np.zeros(BUCKETS), 0
+    while start < len(text):
+        end = start + _BLOCK
+        while end < len(text) and text[end - 1].isalpha():  # blocks end between words
+            end += 1
+        total += np.bincount(trigrams(text[start:end]), minlength=BUCKETS)
+        start = end
     return np.flatnonzero(total), total[total > 0]
 
 
