@@ -10,6 +10,7 @@ the score of every document.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ _SOURCES, _LANGS = 16, 8  # hashed one-hot slots
 CONFIDENT = 0.95
 #: Characters looked at together; longer texts are summed up block by block.
 _BLOCK = 1 << 20
+_SPACE = re.compile(r"\s")
 
 
 def _classes() -> np.ndarray:
@@ -50,15 +52,20 @@ def content_features(text: str) -> list[float]:
     """Shares of character classes, repetition and word length of a whole text."""
     kinds, words, repeated, long_words = np.zeros(7), 0, 0, 0
     distinct: set[str] = set()
-    for start in range(0, len(text), _BLOCK):
-        part = text[start : start + _BLOCK]
+    start, last = 0, []
+    while start < len(text):
+        space = _SPACE.search(text, start + _BLOCK)  # blocks end between words
+        end = space.start() if space else len(text)
+        part, start = text[start:end], end
         codes = np.frombuffer(part.encode("utf-32-le", "replace"), dtype="<u4")
         near = codes < 0x250
         kinds[:6] += np.bincount(_KINDS[codes[near]], minlength=6)
         kinds[6] += len(codes) - near.sum()
         listed = part.split()
         words += len(listed)
+        listed = last + listed
         repeated += sum(map(str.__eq__, listed, listed[1:]))
+        last = listed[-1:]
         distinct.update(listed)
     n, w = max(len(text), 1), max(words, 1)
     return [*(kinds / n), repeated / w, len(distinct) / w, min(n / w, 50) / 10, float(np.log1p(words))]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -35,10 +35,9 @@ NEGATIONS = "not never no isn't aren't wasn't nicht kein keine nie pas jamais nu
 REPORTS = "said says called calls wrote claimed quoted sagte nannte schrieb dit disait écrit dijo llamó escribió".split()
 
 _WORD = re.compile(r"[^\W\d_]+(?:'t)?")
-_CLAUSE_END = re.compile(r"[.!?;\n]")
+_CLAUSE_ENDS = ".!?;\n"
+_CLAUSE_END = re.compile(f"[{_CLAUSE_ENDS}]")
 _STEM_LENGTHS = (4, 5)
-#: How far a clause is read on each side of an insult or threat, in characters.
-_REACH = 400
 
 
 def _class_of() -> dict[str, str]:
@@ -64,31 +63,48 @@ class Transducer:
         return self.factors.get(word_class, 1.0) if since is not None and since <= self.hold else 1.0
 
 
-#: Composed left to right: a word's weight passes through all of them.
-GRAMMAR = (
-    Transducer("target", {"insult": 1.2, "threat": 1.0}, hold=6),
+#: Composed in this order, a word's weight passes through all of them.  These read a clause
+#: from its start and see what stands before an insult or threat ...
+FORWARD = (
+    Transducer("target", {"insult": 1.2}, hold=6),
     Transducer("negation", {"insult": 0.5, "threat": 0.3}, hold=2),
     Transducer("report", {"insult": 0.6, "threat": 0.5}, hold=8),
 )
+#: ... and these read it from its end and see what follows ("idiot you are", "idiot, said he").
+#: A negation that follows mostly belongs to the next verb ("the idiot never listens").
+BACKWARD = (
+    Transducer("target", {"insult": 1.2}, hold=3),
+    Transducer("report", {"insult": 0.6, "threat": 0.5}, hold=3),
+)
 _THREAT_WEIGHT = 0.5  # a threatening verb needs a target before or after it
+_TARGET_REACH = 6  # words between a target and the threat after it
 
 
-def clause_weight(words: list[tuple[str, float]]) -> float:
-    """Weight of a clause of ``(class, weight)`` words under the composed transducers."""
-    since: list[int | None] = [None] * len(GRAMMAR)
-    total, threat = 0.0, 0.0
+def _through(grammar: tuple[Transducer, ...], words: Iterable[tuple[str, float]]) -> list[tuple[str, float]]:
+    """The words with the weights that the composed transducers give them."""
+    since: list[int | None] = [None] * len(grammar)
+    read = []
     for word_class, weight in words:
-        since = [None if s is None else s + 1 for s in since]
-        for i, t in enumerate(GRAMMAR):
+        for i, t in enumerate(grammar):
+            since[i] = None if since[i] is None else since[i] + 1
             weight *= t.factor(word_class, since[i])
             if word_class == t.enters:
                 since[i] = 0
-        if word_class == "insult":
+        read.append((word_class, weight))
+    return read
+
+
+def clause_weight(words: Iterable[tuple[str, float]]) -> float:
+    """Weight of a clause of ``(class, weight)`` words, read in both directions."""
+    words = _through(BACKWARD, reversed(_through(FORWARD, words)))[::-1]
+    targets = [i for i, (word_class, _) in enumerate(words) if word_class == "target"]
+    total, target = 0.0, None
+    for i, (word_class, weight) in enumerate(words):
+        if word_class == "target":
+            target = i
+        aimed = target is not None and i - target <= _TARGET_REACH or bool(targets) and targets[-1] > i
+        if word_class == "insult" or word_class == "threat" and aimed:
             total += weight
-        elif word_class == "threat":
-            threat += weight
-        if threat and since[0] is not None and since[0] <= GRAMMAR[0].hold:
-            total, threat = total + threat, 0.0
     return total
 
 
@@ -122,13 +138,10 @@ class Model:
             start = end + 1 - length
             if start < read_to or text[start - 1 : start].isalpha():
                 continue
-            marks = [m.end() for m in _CLAUSE_END.finditer(text, max(read_to, start - _REACH), start)]
-            begin = marks[-1] if marks else max(read_to, start - _REACH)
-            stop = _CLAUSE_END.search(text, start, start + _REACH)
-            read_to = stop.start() if stop else min(len(text), start + _REACH)
-            if not stop and read_to < len(text):  # never in the middle of a word
-                read_to = text.rfind(" ", end, read_to) if text.rfind(" ", end, read_to) > end else read_to
-            total += clause_weight([self._read(w) for w in _WORD.findall(text, begin, read_to)])
+            begin = max(read_to, *(text.rfind(mark, read_to, start) + 1 for mark in _CLAUSE_ENDS))
+            stop = _CLAUSE_END.search(text, start)
+            read_to = stop.start() if stop else len(text)
+            total += clause_weight(self._read(m[0]) for m in _WORD.finditer(text, begin, read_to))
         return 1.0, float(np.log1p(total)), float(np.log1p(100 * total / (1 + text.count(" "))))
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -188,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, least_odd
     if len(classes) == 2:
         odds = ((F.col("toxic") - F.sqrt("toxic")) / classes[1]) / ((F.col("clean") + 0.5) / classes[0])
         found = _word_counts(chosen).withColumn("odds", odds).where((F.col("toxic") >= 3) & (F.col("odds") >= least_odds))
-        learned = found.orderBy(F.desc("toxic"), "term").limit(5_000).toPandas()
+        learned = found.select("term").toPandas()  # words of the chosen texts
         for term in learned["term"]:
             (model.stems if term.endswith("*") else model.words)[term.rstrip("*")] = 1.0
         table = chosen.mapInArrow(_featured(model), "toxic int, f array<double>").toPandas()

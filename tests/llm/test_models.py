@@ -53,6 +53,26 @@ def test_clauses_weigh_context():
     assert weight("target", "", "insult") > weight("", "insult") > weight("report", "", "insult") > 0
     assert weight("negation", "insult") < weight("insult")
     assert weight("threat") == 0 < weight("threat", "target")
+    assert weight("insult", "report", "") < weight("insult") < weight("insult", "target", "")
+
+
+def test_clauses_are_read_whole():
+    model = toxicity.Model(dict.fromkeys(toxicity.INSULTS, 1.0), {})
+    total = lambda text: np.expm1(model.features(text, model.automaton())[1])
+    assert total("brat " * 400) == 0  # made up: no cut may leave "rat"
+    assert total("idiot" + " word" * 500 + " moron") == pytest.approx(2)
+    assert total("idiot, said he") < total("idiot") < total("idiot you are")
+    long = "You fool. " + "word " * 300 + "kill " + "word " * 300 + "you"
+    assert total(long) == pytest.approx(toxicity._THREAT_WEIGHT)
+
+
+def test_content_features_do_not_depend_on_blocks(monkeypatch):
+    rng = random.Random(12)
+    text = "  go  go\n" + sentence(rng, ["go", "on", "Straße,", "7"], 300) + " \u2003 end"
+    whole = quality.content_features(text)
+    for block in (1, 2, 7, 100):
+        monkeypatch.setattr(quality, "_BLOCK", block)
+        assert quality.content_features(text) == pytest.approx(whole)
 
 
 def test_toxicity_learns_new_insults(spark):
