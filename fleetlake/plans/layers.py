@@ -124,10 +124,12 @@ def run_bronze(
     at = at or ingestion_instant()
     stamp = F.lit(at).cast("timestamp")
     ledger = f"{raw_root}/_offsets"
-    committed = read_stored(spark, ledger)
+    committed = read_stored(spark, ledger, _LEDGER)
     reached, last_commit = None, None
     if committed is not None:
-        reached = committed.groupBy("topic", "partition").agg(F.max("last_offset").alias("last_offset"))
+        reached = committed.groupBy("topic", "partition").agg(
+            F.max("last_offset").alias("last_offset"), F.max_by("last_time", "last_offset").alias("last_time")
+        )
         last_commit = committed.agg(F.max("committed_at")).first()[0]
     msgs = source.read(spark, list(topic_feeds), reached, before).withColumn(
         "ok", F.coalesce(topics.is_json_object(topics.as_text(F.col("value"))), F.lit(False))
@@ -140,6 +142,7 @@ def run_bronze(
         counts = msgs.groupBy("topic", "partition").agg(
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
+            F.max_by("timestamp", "offset").alias("last_time"),
             F.count(F.lit(1)).alias("messages"),
             F.count_if("ok").alias("decoded"),
         ).collect()
@@ -162,8 +165,8 @@ def run_bronze(
             ).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{raw_root}/_rejected")
         if counts:
             spark.createDataFrame(
-                [(r["topic"], r["partition"], r["first_offset"], r["last_offset"], r["messages"]) for r in counts],
-                _OFFSETS,
+                [tuple(r[c] for c in ("topic", "partition", "first_offset", "last_offset", "messages", "last_time")) for r in counts],
+                f"{_OFFSETS}, last_time timestamp",
             ).withColumn("committed_at", stamp).coalesce(1).write.mode("append").parquet(ledger)
     return spark.createDataFrame(
         [(t, n, d, n - d) for t, (d, n) in sorted(present.items())],
@@ -173,6 +176,8 @@ def run_bronze(
 
 # What one run read of each topic partition.
 _OFFSETS = "topic string, partition int, first_offset bigint, last_offset bigint, messages bigint"
+# The ledger as stored; entries of older versions have no time of the last message.
+_LEDGER = f"{_OFFSETS}, last_time timestamp, committed_at timestamp"
 
 
 def ingestion_runs(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -10,15 +10,17 @@ same path.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from fleetlake.functions.time import partition_date, partition_hour
 
@@ -72,7 +74,7 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The table at ``path``, or None when nothing is stored there.
 
     A path that exists but cannot be read raises: a broken table must never be
@@ -186,20 +188,77 @@ def read_partitioned(
     return df
 
 
-def _read_text_partitions(spark: SparkSession, path: str) -> DataFrame:
+def _read_text_partitions(spark: SparkSession, path: str, **options: str) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.options(**options).parquet(path)
         df.schema
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
     return df
 
 
+def merged_schema(known: StructType, added: StructType) -> StructType:
+    """The columns of ``known`` followed by those that only ``added`` has, nested ones alike.
+
+    A column that has another type in ``added`` raises: no reader could read both.
+    """
+    fields = {f.name: f for f in known.fields}
+    for f in added.fields:
+        old = fields.get(f.name)
+        fields[f.name] = StructField(f.name, f.dataType if old is None else _merged_type(old.dataType, f.dataType, f.name))
+    return StructType(list(fields.values()))
+
+
+def _merged_type(known: DataType, added: DataType, name: str) -> DataType:
+    if isinstance(known, StructType) and isinstance(added, StructType):
+        return merged_schema(known, added)
+    if isinstance(known, ArrayType) and isinstance(added, ArrayType):
+        return ArrayType(_merged_type(known.elementType, added.elementType, name))
+    if known.simpleString() != added.simpleString():
+        raise ValueError(f"column {name} is stored as {known.simpleString()}, not {added.simpleString()}")
+    return known
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema kept beside the table at ``path``, or None when none is kept."""
+    kept = read_stored(spark, f"{path}/_schema", "columns string, added_at timestamp")
+    if kept is None:
+        return None
+    parts = [StructType.fromJson(json.loads(r["columns"])) for r in kept.orderBy("added_at", "columns").collect()]
+    return reduce(merged_schema, parts, StructType())
+
+
+def append_evolving(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append ``df`` to a table that may gain columns, and keep the table's schema beside it.
+
+    The schema is written before the rows and only when it grows, as one more entry: writers
+    that add columns at the same time don't lose each other's.  A table that had no schema
+    beside it gets one from its files, once.
+    """
+    spark = df.sparkSession
+    kept = stored_schema(spark, path)
+    known = kept or StructType()
+    if kept is None and path_exists(spark, path):
+        known = _read_text_partitions(spark, path, mergeSchema="true").schema
+    wanted = merged_schema(known, df.schema)
+    if kept is None or wanted.simpleString() != kept.simpleString():
+        entry = spark.range(1).select(F.lit(wanted.json()).alias("columns"), F.current_timestamp().alias("added_at"))
+        entry.write.mode("append").parquet(f"{path}/_schema")
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table whose files gained columns over time; older files give nulls."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    """Read a table whose files gained columns over time; older files give nulls.
+
+    With a schema kept beside the table no file is opened to plan the read; without one the
+    footers of all files are merged.
+    """
+    schema = stored_schema(spark, path)
+    if schema is None:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def publish_version(df: DataFrame, root: str) -> str:

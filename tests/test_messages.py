@@ -269,3 +269,21 @@ def test_resumed_kafka_reads_start_after_the_stored_offsets():
     assert source.limits(["a", "b"], [], until) == {"startingOffsets": "earliest", "endingTimestamp": "1772463600000"}
     # The number of partitions of topic c is unknown.
     assert source.limits(["a", "c"], stored, None)["startingOffsets"] == "earliest"
+
+
+def test_resumed_topics_of_unknown_partitions_start_by_time(spark):
+    from fleetlake.sources.topics import TopicSource
+
+    at = lambda minute: datetime(2026, 3, 2, 15, minute, tzinfo=timezone.utc)
+    rows = [("a", 0, 7, at(5)), ("a", 1, 2, at(3)), ("b", 0, 4, at(9)), ("old", 0, 1, None)]
+    stored = spark.createDataFrame(rows, "topic string, partition int, last_offset long, last_time timestamp")
+    source = TopicSource(bootstrap_servers="broker:9092", partitions={"b": 1})
+    reads = {topics[0]: limits for topics, limits in source.bounded_reads(["a", "b", "new", "old"], stored, None)}
+    assert reads["a"] == {
+        "startingTimestamp": str(int(at(3).timestamp() * 1000)),
+        "startingOffsetsByTimestampStrategy": "latest",
+        "endingOffsets": "latest",
+    }
+    assert json.loads(reads["b"]["startingOffsets"]) == {"b": {"0": 5}}
+    assert reads["new"] == reads["old"] == {"startingOffsets": "earliest", "endingOffsets": "latest"}
+    assert source.bounded_reads(["a"], None, None) == [(["a"], {"startingOffsets": "earliest", "endingOffsets": "latest"})]
