@@ -11,7 +11,7 @@ under a background in which all trigrams are equally likely.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 
 import numpy as np
@@ -137,6 +137,26 @@ def is_known(
     return bool(gain >= LEAST_GAIN * mean - ERRORS * deviation / np.sqrt(n))
 
 
+def mixture_finder(profiles: Mapping[str, np.ndarray], allow_unknown: bool) -> Callable[[str | None], np.ndarray]:
+    """A function that gives a text's share of each profile's language, names in order.
+
+    All shares are 0 for a text without letters and, with ``allow_unknown``, for one in none of
+    the languages.
+    """
+    names = sorted(profiles)
+    table = np.array([profiles[name] for name in names]).reshape(len(names), BUCKETS).T.copy()
+    usual = usual_gains(table)
+
+    def shares_of(text: str | None) -> np.ndarray:
+        features, counts = trigram_counts(text or "")
+        shares = mixture(features, counts, table) if names and len(features) else np.zeros(len(names))
+        if allow_unknown and shares.any() and not is_known(features, counts, shares, table, usual):
+            return np.zeros(len(names))
+        return shares
+
+    return shares_of
+
+
 def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray], allow_unknown: bool = False) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_shares`` to every document.
 
@@ -146,8 +166,7 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray], allo
     the languages.  Columns of these names are replaced.
     """
     names = sorted(profiles)
-    table = np.array([profiles[name] for name in names]).reshape(len(names), BUCKETS).T.copy()
-    usual = usual_gains(table)
+    shares_of = mixture_finder(profiles, allow_unknown)
     docs = docs.drop("lang_pred", "score", "lang_shares")
     at = docs.columns.index("text")
     schema = docs.select(
@@ -156,13 +175,7 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray], allo
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = []
-            for text in b.column(at):
-                features, counts = trigram_counts(text.as_py() or "")
-                shares = mixture(features, counts, table) if names and len(features) else np.zeros(len(names))
-                if allow_unknown and shares.any() and not is_known(features, counts, shares, table, usual):
-                    shares = np.zeros(len(names))
-                found.append(shares)
+            found = [shares_of(text.as_py()) for text in b.column(at)]
             main = [names[s.argmax()] if s.any() else UNKNOWN for s in found]
             score = [float(min(s.max(initial=0), 1)) for s in found]
             shares = [[(names[i], float(s[i])) for i in np.flatnonzero(s)] for s in found]
@@ -173,7 +186,17 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, np.ndarray], allo
 
 
 def keep_identified(docs: DataFrame, profiles: Mapping[str, np.ndarray], least_share: float = 0.4) -> DataFrame:
-    """The documents in known languages, the main one with at least ``least_share``, with their own columns."""
-    whole = docs.select(F.struct("*").alias("row"), "text")
-    found = identify_languages(whole, profiles, allow_unknown=True)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")
+    """The documents in known languages, the main one with at least ``least_share``, with their own columns.
+
+    Null texts and texts without letters go.  Every row is judged by its own text, so repeated
+    rows stay or go together; without any profile all go.
+    """
+    shares_of = mixture_finder(profiles, allow_unknown=True)
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            main = [shares_of(text.as_py()).max(initial=0) for text in b.column(at)]
+            yield b.filter(pa.array([0 < share >= least_share for share in main], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)

@@ -80,24 +80,28 @@ def page_features(text: str, lang: str | None, source: str | None) -> list[float
     return [float(np.log1p(len(text))), float(np.log1p(lines)), float(np.log1p(len(text) / lines)), *slots]
 
 
-def with_views(docs: DataFrame) -> DataFrame:
-    """Add the two feature arrays to every document; a null text counts as empty."""
-    docs = docs.drop(CONTENT, PAGE)
-    text, lang, source = (docs.columns.index(c) for c in ("text", "lang", "source"))
+def with_views(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """``doc_id`` and the two feature arrays of every document; a null text counts as empty.
+
+    With ``whole`` the document itself comes along as ``row``.
+    """
+    columns = ["*"] if whole else ["doc_id", "text", "lang", "source"]
+    rows = docs.select(F.struct(*columns).alias("row"))
     empty = F.array().cast("array<double>")
-    schema = docs.select("*", empty.alias(CONTENT), empty.alias(PAGE)).schema
+    schema = rows.select(*["row"] * whole, "row.doc_id", empty.alias(CONTENT), empty.alias(PAGE)).schema
 
     def viewed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            row = b.column(0)
             content, page = [], []
-            for t, l, s in zip(b.column(text), b.column(lang).to_pylist(), b.column(source).to_pylist()):
+            for t, l, s in zip(row.field("text"), row.field("lang").to_pylist(), row.field("source").to_pylist()):
                 t = t.as_py() or ""
                 content.append(content_features(t))
                 page.append(page_features(t, l, s))
             arrays = [pa.array(v, pa.list_(pa.float64())) for v in (content, page)]
-            yield pa.RecordBatch.from_arrays([*b.columns, *arrays], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*[row] * whole, row.field("doc_id"), *arrays], names=schema.names)
 
-    return docs.mapInArrow(viewed, schema)
+    return rows.mapInArrow(viewed, schema)
 
 
 @dataclass(frozen=True)
@@ -181,7 +185,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
     Every row gives a row, repeated ones too; null and empty texts are scored by their
     features like others; columns besides ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
     """
-    viewed = stored(with_views(docs.select("doc_id", "text", "lang", "source")).drop("text"), "quality-views")
+    viewed = stored(with_views(docs), "quality-views")
     model = co_train(viewed, labels)
     return viewed.select("doc_id", *[c.alias(name) for name, c in model.scores().items()]).withColumn(
         "keep", F.col("score") >= threshold
@@ -189,8 +193,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents whose quality score reaches ``threshold``, with their own columns."""
-    viewed = stored(with_views(docs.select("doc_id", "text", "lang", "source")).drop("text"), "quality-views")
+    """The documents whose quality score reaches ``threshold``, with their own columns.
+
+    Null and empty texts are scored by their features like others, and repeated rows stay or
+    go together.
+    """
+    viewed = stored(with_views(docs, whole=True), "quality-rows")
     model = co_train(viewed, labels)
-    whole = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    return with_views(whole).where(model.scores()["score"] >= threshold).select("row.*")
+    return viewed.where(model.scores()["score"] >= threshold).select("row.*")
