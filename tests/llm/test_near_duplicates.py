@@ -33,6 +33,13 @@ def test_pairs_equal_brute_force(spark):
         close_pairs(rows, 4)
 
 
+def test_keys_of_fingerprints_are_not_gathered_on_the_driver(spark, capsys):
+    """A small table has many keys, so its size must not lead to a broadcast."""
+    close_pairs(spark.createDataFrame([(1,), (3,)], "bits long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1200)] + [(3, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
