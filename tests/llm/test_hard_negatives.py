@@ -56,6 +56,14 @@ def test_equals_a_plain_search(spark, monkeypatch, block_rows):
     assert mined(with_clashing_columns(df.drop("label")).join(df.select("vec_id", "label"), "vec_id")) == plain_search(as_stored)
 
 
+def test_blocks_of_vectors_are_not_gathered_on_the_driver(spark, capsys):
+    """Each row that the search joins by part is a whole block, so few rows must not lead to a broadcast."""
+    rows = [(i, [i / 50.0, 1.0], i % 2) for i in range(50)]
+    mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [part" in plan and "BroadcastHashJoin [part" not in plan
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(0, [1.0, 0.0], 0), (0, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [0.5, 0.0], 1), (2, [0.5, 0.0], 1)]
     assert mined(spark.createDataFrame(rows, SCHEMA)) == [(0, 1, 1, 2, 65536, 32768), (0, 1, 2, 2, 65536, 32768)]
