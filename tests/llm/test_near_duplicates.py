@@ -35,7 +35,7 @@ def test_pairs_equal_brute_force(spark):
 
 def test_keys_of_fingerprints_are_not_gathered_on_the_driver(spark, capsys):
     """A small table has many keys, so its size must not lead to a broadcast."""
-    close_pairs(spark.createDataFrame([(1,), (3,)], "bits long")).explain()
+    close_pairs(spark.range(4).toDF("bits")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin [key" in plan and "Broadcast" not in plan
 
